@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import alerts, ranking, targets
+from marketlens.jobs import alerts, monitoring, ranking, sales, streams, targets
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -66,3 +66,43 @@ _register(
         "viewed_not_sold",
     ],
 )
+_register(
+    sales,
+    [
+        "sku_daily_sales",
+        "weekly_category_sales",
+        "shop_month_sales",
+        "payment_method_mix_month",
+        "voucher_month_usage",
+        "discount_amounts_by_category_month",
+        "return_rate_by_category_month",
+        "sku_price_daily",
+        "sku_first_last_sale",
+        "order_totals",
+        "sku_conversion_daily",
+        "paid_ratio_quantiles_by_category1",
+        "distinct_viewed_skus_per_day_approx",
+        "top_viewed_skus_approx",
+    ],
+)
+_register(
+    monitoring,
+    [
+        "latest_snapshot_lines",
+        "snapshot_line_changes",
+        "hourly_reload_duplicates",
+        "snapshot_repeated_lines",
+        "csv_roundtrip_hourly",
+        "skip_leading_row",
+    ],
+)
+_register(
+    streams,
+    [
+        "deep_discount_alert_stream",
+        "hourly_lines_dedup_stream",
+        "traffic_daily_totals_stream",
+        "category_day_sales_stream",
+        "shop_alert_hourly_windows_stream",
+    ],
+)

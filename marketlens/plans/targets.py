@@ -147,7 +147,8 @@ def category_month_grid(cms: DataFrame, months: dict[str, str]) -> DataFrame:
     labels = {label: MONTH_NAMES[int(key) - 1] for key, label in months.items()}
     pivot = month_pivot(cms, list(CATEGORY_PATH), METRICS, months)
     grid = month_unpivot(pivot, list(CATEGORY_PATH), METRICS, labels)
-    return grid.select(*CATEGORY_PATH, "month", *[F.col(m).cast(OUTPUT_TYPES[m]).alias(m) for m in METRICS])
+    order = ("gmv", "nmv", "net_items", "orders")
+    return grid.select(*CATEGORY_PATH, "month", *[F.col(m).cast(OUTPUT_TYPES[m]).alias(m) for m in order])
 
 
 def category_rollup(lines: DataFrame, levels: Sequence[str] = CATEGORY_PATH) -> DataFrame:

@@ -19,7 +19,6 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV_WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -34,6 +33,10 @@ _CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    # An unquoted empty field is NULL and a quoted one ("") is the empty
+    # string. The reader's null marker is a NUL character so that "" is not
+    # also taken for NULL; a text value of exactly one NUL reads as NULL.
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
@@ -42,9 +45,9 @@ _CSV_READ_OPTIONS = {
 def csv_sink(df: DataFrame, path: str) -> str:
     """Write ``df`` as header CSV files, replacing what is at ``path``.
 
-    Every value is quoted and a NULL is written as an unquoted empty field,
-    so NULL and the empty string stay apart, and leading or trailing white
-    space, commas, quotes and line breaks survive a round trip.
+    A NULL is written as an empty field and the empty string as ``""``, so
+    they stay apart; values with commas, quotes or line breaks are quoted,
+    and leading or trailing white space is kept.
     """
     df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
     return path

@@ -7,7 +7,10 @@ integer), and money must stay exact decimals from scan to sink.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+def _ddl(text: str) -> str:
+    """One-line DDL column list, as accepted by ``DataFrameReader.schema``."""
+    return " ".join(text.split())
+
 
 _AMOUNTS = """
     unit_price DECIMAL(18,5), paid_price DECIMAL(18,5), list_price DECIMAL(18,5),
@@ -17,7 +20,7 @@ _AMOUNTS = """
     bundle_discount_amount DECIMAL(18,5)
 """
 
-ORDER_LINES = StructType.fromDDL(
+ORDER_LINES = _ddl(
     """
     order_item_id BIGINT, sales_order_id BIGINT, ds STRING, sku STRING, product_id BIGINT,
     product_name STRING, category1 STRING, category2 STRING, category3 STRING, category4 STRING,
@@ -31,7 +34,7 @@ ORDER_LINES = StructType.fromDDL(
     """
 )
 
-ORDER_LINES_HOURLY = StructType.fromDDL(
+ORDER_LINES_HOURLY = _ddl(
     """
     order_item_id BIGINT, sales_order_id BIGINT, sku STRING, product_name STRING,
     category1 STRING, category2 STRING, category3 STRING, shop_account_name STRING,
@@ -40,23 +43,23 @@ ORDER_LINES_HOURLY = StructType.fromDDL(
     + _AMOUNTS
 )
 
-SKU_TRAFFIC = StructType.fromDDL("sku STRING, ds STRING, terminal STRING, ipv BIGINT, uv BIGINT")
+SKU_TRAFFIC = _ddl("sku STRING, ds STRING, terminal STRING, ipv BIGINT, uv BIGINT")
 
-SKU_CATALOG = StructType.fromDDL(
+SKU_CATALOG = _ddl(
     """
     sku STRING, product_id BIGINT, shop_account_name STRING, is_visible INT,
     is_purchasable INT, stock_available INT, updated_at TIMESTAMP
     """
 )
 
-CAMPAIGN_SKUS = StructType.fromDDL(
+CAMPAIGN_SKUS = _ddl(
     """
     master_campaign_id BIGINT, child_campaign_id BIGINT, child_campaign_name STRING, sku STRING,
     campaign_sku_status INT, campaign_promotion_price BIGINT, created_at TIMESTAMP
     """
 )
 
-TABLE_SCHEMAS: dict[str, StructType] = {
+TABLE_SCHEMAS: dict[str, str] = {
     "order_lines": ORDER_LINES,
     "order_lines_hourly": ORDER_LINES_HOURLY,
     "sku_traffic": SKU_TRAFFIC,
@@ -77,7 +80,8 @@ DISCOUNT_AMOUNTS = (
 )
 
 
-def schema_of(table: str) -> StructType:
+def schema_of(table: str) -> str:
+    """The declared schema of a table as a DDL column list."""
     try:
         return TABLE_SCHEMAS[table]
     except KeyError:
