@@ -10,6 +10,7 @@ from marketlens.jobs.common import publish, settings_for, snapshot, table
 from marketlens.operators.filters import day_range
 from marketlens.operators.sales import campaign_entries, sellable_skus as sellable_set
 from marketlens.plans import ranking as plan
+from marketlens.workspace import materialize
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -46,7 +47,8 @@ def sku_sales_60d(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal ranking, sorted by score; published as the dated report ``MegaL3_special``."""
     s = settings_for(spark)
-    ranked = plan.deal_ranking(*_inputs(spark, data_dir), settings=s)
+    rows = materialize(plan.ranking_rows(*_inputs(spark, data_dir), s))
+    ranked = plan.sort_ranking(plan.score_rows(rows, s))
     published = publish(spark, ranked, "MegaL3_special", s.run_day)
     return published.orderBy(
         F.col("score").desc(), F.col("sku").asc(), F.col("child_campaign_name").asc(), F.col("campaign_price").asc()
@@ -55,7 +57,7 @@ def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unsorted_ranking(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     s = settings_for(spark)
-    rows = plan.ranking_rows(*_inputs(spark, data_dir), s, kw.get("catalog_join", "left_semi"))
+    rows = materialize(plan.ranking_rows(*_inputs(spark, data_dir), s, kw.get("catalog_join", "left_semi")))
     return plan.score_rows(rows, s, kw.get("within", ()))
 
 

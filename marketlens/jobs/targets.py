@@ -12,6 +12,7 @@ from marketlens.operators.filters import day_range
 from marketlens.operators.hierarchy import month_pivot, month_unpivot
 from marketlens.plans import targets as plan
 from marketlens.settings import RunSettings
+from marketlens.workspace import materialize
 
 
 def _cms(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:
@@ -26,16 +27,13 @@ def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, Data
     """Compute and publish the target report: sections cat1, cat2, cat3.
 
     The category-month aggregate is the only pass over the order lines; it
-    is cached for the three section writes and released afterwards.
+    is checkpointed once and feeds the three section writes.
     """
     s = settings_for(spark)
-    cms = _cms(spark, data_dir, s).persist()
-    try:
-        months = _months(s)
-        sheets = {f"cat{lvl}": plan.category_sheet(cms, lvl, months) for lvl in (1, 2, 3)}
-        return publish_sections(spark, sheets, "TargetFile", s.run_day)
-    finally:
-        cms.unpersist()
+    cms = materialize(_cms(spark, data_dir, s))
+    months = _months(s)
+    sheets = {f"cat{lvl}": plan.category_sheet(cms, lvl, months) for lvl in (1, 2, 3)}
+    return publish_sections(spark, sheets, "TargetFile", s.run_day)
 
 
 def category_targets_cat1(spark: SparkSession, data_dir: str) -> DataFrame:

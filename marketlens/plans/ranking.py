@@ -126,7 +126,11 @@ def deal_ranking(
     """
     s = settings or RunSettings()
     rows = ranking_rows(snapshot, traffic, catalog, campaigns, s, catalog_join)
-    scored = score_rows(rows, s, within)
+    return sort_ranking(score_rows(rows, s, within))
+
+
+def sort_ranking(scored: DataFrame) -> DataFrame:
+    """Score descending; SKU, campaign name and price break ties."""
     return scored.orderBy(
         F.col("score").desc(), F.col("sku").asc(), F.col("child_campaign_name").asc(), F.col("campaign_price").asc()
     )

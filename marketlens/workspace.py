@@ -41,3 +41,15 @@ def stream_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """Root folder of intermediate tables written to cut long lineages."""
     return f"{shared_root(spark)}/marketlens/work"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan (for
+    example the rows of a ranking and their moments): it is computed once,
+    its lineage is cut, and a lost executor costs a re-read rather than a
+    recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
