@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import alerts, monitoring, ranking, sales, streams, targets
+from marketlens.jobs import alerts, models, monitoring, ranking, sales, streams, targets
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -106,3 +106,7 @@ _register(
         "shop_alert_hourly_windows_stream",
     ],
 )
+_register(
+    models,
+    ["sku_segments_kmeans", "return_risk_model", "category_gmv_forecast", "deal_score_history"],
+)
