@@ -47,7 +47,9 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["order_item_id"])
     lines = materialize(lines)
     cutoff = s.run_day - timedelta(days=RETURN_SETTLE_DAYS)
-    settled = lines.where(F.col("fulfillment_create_date") < F.lit(utc_midnight(cutoff)))
+    settled = lines.where(
+        (F.col("fulfillment_create_date") < F.lit(utc_midnight(cutoff))) & F.col("net_item").isNotNull()
+    )
     recent = lines.where(F.col("fulfillment_create_date") >= F.lit(utc_midnight(cutoff)))
     model, auc = models.train_return_model(
         settled, F.col("net_item") == 0, models.holdout_flag(F.col("order_item_id"))
