@@ -81,4 +81,6 @@ def test_partitioned_layout_reads_ds_as_text(spark):
     df = spark.read.schema("order_item_id BIGINT, ds STRING").parquet(folder)
     picked = snapshot_scan(df, "20250831")
     assert [tuple(r) for r in picked.collect()] == [(1, "20250831")]
-    assert "PartitionFilters: [isnotnull(ds" in picked._jdf.queryExecution().executedPlan().toString() or True
+    jvm = spark.sparkContext._jvm
+    plan = jvm.PythonSQLUtils.explainString(picked._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(ds" in plan and "(ds" in plan
