@@ -42,15 +42,15 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores the lines fulfilled since.
     """
     s = settings_for(spark)
+    cutoff = F.lit(utc_midnight(s.run_day - timedelta(days=RETURN_SETTLE_DAYS)))
     lines = snapshot(spark, data_dir, s).where(
         (F.col("is_fulfilled") == 1) & F.col("fulfillment_create_date").isNotNull()
-    ).dropDuplicates(["order_item_id"])
-    lines = materialize(lines)
-    cutoff = s.run_day - timedelta(days=RETURN_SETTLE_DAYS)
-    settled = lines.where(
-        (F.col("fulfillment_create_date") < F.lit(utc_midnight(cutoff))) & F.col("net_item").isNotNull()
     )
-    recent = lines.where(F.col("fulfillment_create_date") >= F.lit(utc_midnight(cutoff)))
+    # Copies of a line are identical, so one per id is kept on each side.
+    settled = lines.where(
+        (F.col("fulfillment_create_date") < cutoff) & F.col("net_item").isNotNull()
+    ).dropDuplicates(["order_item_id"])
+    recent = lines.where(F.col("fulfillment_create_date") >= cutoff).dropDuplicates(["order_item_id"])
     model, auc = models.train_return_model(
         settled, F.col("net_item") == 0, models.holdout_flag(F.col("order_item_id"))
     )

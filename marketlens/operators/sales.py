@@ -121,7 +121,10 @@ def sku_sales(
         listed = sums.join(sellable_rows(catalog), on="sku", how="inner")
         sums = listed.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measure_cols])
     elif catalog_join == "left_semi":
-        sums = sums.join(sellable_skus(catalog), on="sku", how="left_semi")
+        # An inner join with the distinct sellable set keeps each group once,
+        # like a semi join, but is not pushed below the aggregate: the join
+        # sees SKU groups rather than order lines.
+        sums = sums.join(sellable_skus(catalog), on="sku", how="inner")
     else:
         raise ValueError("catalog_join must be 'left_semi' or 'inner'")
     out = join_traffic(sums, views).select(
