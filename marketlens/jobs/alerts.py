@@ -11,8 +11,6 @@ from marketlens.functions.text import retype_columns, scrub_cells
 from marketlens.jobs.common import publish, settings_for, snapshot, table
 from marketlens.operators.sampling import sample_per_group
 from marketlens.plans import alert as plan
-from marketlens.sources.files import csv_sink, dated_report_path
-from marketlens.workspace import report_root
 
 
 def _alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +63,7 @@ def alert_export_scrubbed(spark: SparkSession, data_dir: str) -> DataFrame:
     Also written as header CSV ``AlertScrubbed.csv`` next to the alert.
     """
     s = settings_for(spark)
-    scrubbed = scrub_cells(_alert(spark, data_dir))
-    published = publish(spark, scrubbed, "AlertScrubbed", s.run_day)
-    csv_sink(published, dated_report_path(report_root(spark), "AlertScrubbed", s.run_day) + ".csv")
-    return published
+    return publish(spark, scrub_cells(_alert(spark, data_dir)), "AlertScrubbed", s.run_day, csv_copy=True)
 
 
 def scrubbed_alert_retyped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.settings import RunSettings
 from marketlens.sources.files import csv_sink, dated_report_path, dated_report_sink, multi_section_sink
 from marketlens.sources.tables import read_table, snapshot_scan
-from marketlens.workspace import report_root
+from marketlens.workspace import materialize, report_root
 
 
 def settings_for(spark: SparkSession) -> RunSettings:
@@ -28,19 +28,21 @@ def snapshot(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataF
 def publish(spark: SparkSession, df: DataFrame, name: str, as_of: date, csv_copy: bool = False) -> DataFrame:
     """Write ``df`` as the dated report ``name`` and return the published rows.
 
-    With ``csv_copy`` the same rows also go to ``<report>.csv`` as header
-    CSV; that copy is written from the published Parquet, so the report is
-    computed once.
+    The rows are checkpointed once to the shared folder; the report (and,
+    with ``csv_copy``, a header-CSV copy at ``<report>.csv``) is written
+    from that copy, and the copy is returned. A later rerun that replaces
+    the dated report therefore never pulls files from under the frame.
     """
+    rows = materialize(df)
     root = report_root(spark)
-    path = dated_report_sink(df, root, name, as_of)
-    published = spark.read.parquet(path)
+    dated_report_sink(rows, root, name, as_of)
     if csv_copy:
-        csv_sink(published, dated_report_path(root, name, as_of) + ".csv")
-    return published
+        csv_sink(rows, dated_report_path(root, name, as_of) + ".csv")
+    return rows
 
 
 def publish_sections(spark: SparkSession, sections: dict[str, DataFrame], name: str, as_of: date) -> dict[str, DataFrame]:
-    """Write the sections of one dated report and return each read back."""
-    paths = multi_section_sink(sections, report_root(spark), name, as_of)
-    return {k: spark.read.parquet(p) for k, p in paths.items()}
+    """Write the sections of one dated report and return each published section."""
+    rows = {k: materialize(v) for k, v in sections.items()}
+    multi_section_sink(rows, report_root(spark), name, as_of)
+    return rows

@@ -49,10 +49,7 @@ def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     s = settings_for(spark)
     rows = materialize(plan.ranking_rows(*_inputs(spark, data_dir), s))
     ranked = plan.sort_ranking(plan.score_rows(rows, s))
-    published = publish(spark, ranked, "MegaL3_special", s.run_day)
-    return published.orderBy(
-        F.col("score").desc(), F.col("sku").asc(), F.col("child_campaign_name").asc(), F.col("campaign_price").asc()
-    )
+    return plan.sort_ranking(publish(spark, ranked, "MegaL3_special", s.run_day))
 
 
 def _unsorted_ranking(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

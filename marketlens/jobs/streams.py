@@ -14,6 +14,10 @@ from marketlens.sources.tables import stream_table, table_path
 from marketlens.streaming import reports
 from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, stream_location
 
+# Input files taken into one micro-batch: large enough to keep batches
+# efficient on a backlog, small enough to bound a batch's size.
+FILES_PER_TRIGGER = 256
+
 _ALERT_SCHEMA = (
     "sku STRING, product_name STRING, category1 STRING, category2 STRING, category3 STRING, "
     "promotion_amount DECIMAL(18,5), unit_price DECIMAL(18,5), paid_price DECIMAL(18,5), "
@@ -29,7 +33,7 @@ def deep_discount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows appended as intraday lines arrive; a reloaded line adds nothing."""
     source = table_path(data_dir, "order_lines_hourly")
     where = stream_location(spark, "deep_discount_alert", source)
-    stream = reports.new_alert_rows(stream_table(spark, data_dir, "order_lines_hourly", 1), settings_for(spark))
+    stream = reports.new_alert_rows(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     return spark.read.schema(f"order_day DATE, {_ALERT_SCHEMA}").parquet(data)
 
@@ -37,7 +41,7 @@ def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday lines landed once per line id, however often they are reloaded."""
     source = table_path(data_dir, "order_lines_hourly")
     where = stream_location(spark, "hourly_lines_dedup", source)
-    stream = reports.first_copy_of_lines(stream_table(spark, data_dir, "order_lines_hourly", 1), _DEDUP_COLUMNS)
+    stream = reports.first_copy_of_lines(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), _DEDUP_COLUMNS)
     data = run_append(stream, where)
     return spark.read.schema(
         "order_item_id BIGINT, sales_order_id BIGINT, sku STRING, order_create_date TIMESTAMP, "
@@ -48,7 +52,7 @@ def traffic_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Running page view and visitor totals per (sku, ds), kept as a keyed table."""
     source = table_path(data_dir, "sku_traffic")
     where = stream_location(spark, "traffic_daily_totals", source)
-    stream = reports.traffic_running_totals(stream_table(spark, data_dir, "sku_traffic", 1))
+    stream = reports.traffic_running_totals(stream_table(spark, data_dir, "sku_traffic", FILES_PER_TRIGGER))
     data = run_batches(stream, where, "update")
     log = read_batches(spark, data, "sku STRING, ds STRING, ipv BIGINT, uv BIGINT, rows BIGINT")
     return latest_per_key(log, ["sku", "ds"])
@@ -58,7 +62,7 @@ def category_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     s = settings_for(spark)
     source = table_path(data_dir, "order_lines")
     where = stream_location(spark, f"category_day_sales_{s.snapshot_key}", source)
-    stream = reports.category_day_running_sales(stream_table(spark, data_dir, "order_lines", 1), s.snapshot_key)
+    stream = reports.category_day_running_sales(stream_table(spark, data_dir, "order_lines", FILES_PER_TRIGGER), s.snapshot_key)
     data = run_batches(stream, where, "update")
     log = read_batches(
         spark,
@@ -83,7 +87,7 @@ def shop_alert_hourly_windows_stream(spark: SparkSession, data_dir: str) -> Data
     """
     source = table_path(data_dir, "order_lines_hourly")
     where = stream_location(spark, "shop_alert_hourly", source)
-    stream = reports.new_alert_rows_by_hour(stream_table(spark, data_dir, "order_lines_hourly", 1), settings_for(spark))
+    stream = reports.new_alert_rows_by_hour(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     rows = spark.read.schema(f"window_start TIMESTAMP, order_day DATE, {_ALERT_SCHEMA}").parquet(data)
     return rows.groupBy("shop_account_name", "window_start").agg(

@@ -11,7 +11,6 @@ metrics are one more aggregate, read back as a scalar subquery.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +157,3 @@ def top_per_group(ranked: DataFrame, by: str = "category1", k: int = 10) -> Data
 def not_in_campaign(ranked: DataFrame, min_score: float = 0.0) -> DataFrame:
     """Well-scoring ranked rows without a campaign entry."""
     return ranked.where((F.col("child_campaign_name") == NOT_IN_CAMPAIGN) & (F.col("score") > min_score))
-
-
-def run_day_of(settings: RunSettings) -> date:
-    return settings.run_day
