@@ -28,10 +28,11 @@ def snapshot(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataF
 def publish(spark: SparkSession, df: DataFrame, name: str, as_of: date, csv_copy: bool = False) -> DataFrame:
     """Write ``df`` as the dated report ``name`` and return the published rows.
 
-    The rows are checkpointed once to the shared folder; the report (and,
-    with ``csv_copy``, a header-CSV copy at ``<report>.csv``) is written
-    from that copy, and the copy is returned. A later rerun that replaces
-    the dated report therefore never pulls files from under the frame.
+    The rows are computed once into a table of this call's own in the
+    shared folder; the report (and, with ``csv_copy``, a header-CSV copy at
+    ``<report>.csv``) is written from that table, and that table is
+    returned, so a later rerun replacing the dated report never pulls files
+    from under the returned frame.
     """
     rows = materialize(df)
     root = report_root(spark)
@@ -42,7 +43,11 @@ def publish(spark: SparkSession, df: DataFrame, name: str, as_of: date, csv_copy
 
 
 def publish_sections(spark: SparkSession, sections: dict[str, DataFrame], name: str, as_of: date) -> dict[str, DataFrame]:
-    """Write the sections of one dated report and return each published section."""
-    rows = {k: materialize(v) for k, v in sections.items()}
-    multi_section_sink(rows, report_root(spark), name, as_of)
-    return rows
+    """Write the sections of one dated report and return them.
+
+    Sections must be plans over inputs that are never replaced (such as a
+    :func:`~marketlens.workspace.materialize` table); they are returned as
+    plans, not as reads of the published files.
+    """
+    multi_section_sink(sections, report_root(spark), name, as_of)
+    return sections

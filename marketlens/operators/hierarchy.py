@@ -104,11 +104,24 @@ def grand_totals(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return df.agg(*[F.sum(m).alias(m) for m in metrics])
 
 
+def with_one_row(df: DataFrame, one_row: DataFrame, name: str) -> DataFrame:
+    """Attach a one-row frame's values to every row as struct column ``name``.
+
+    The one-row frame becomes a single scalar subquery, evaluated once and
+    inlined as a literal: no join, and nothing but that row is gathered.
+    Read the values as ``F.col(f"{name}.<field>")`` and drop ``name`` after.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias(name)).scalar()
+    return df.withColumn(name, packed)
+
+
 def share_of_total(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """Add ``name = metric / sum(metric over all rows)`` for each ``name: metric``.
 
     The totals are one aggregate, evaluated once as a scalar subquery.
     """
     totals = grand_totals(df, list(dict.fromkeys(metrics.values())))
-    packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
-    return df.withColumns({name: safe_ratio(F.col(m), packed[m]) for name, m in metrics.items()})
+    out = with_one_row(df, totals, "_totals")
+    return out.withColumns({name: safe_ratio(F.col(m), F.col(f"_totals.{m}")) for name, m in metrics.items()}).drop(
+        "_totals"
+    )

@@ -18,7 +18,14 @@ from marketlens.functions.dates import MONTH_NAMES, month_key, window_months
 from marketlens.functions.money import safe_ratio
 from marketlens.functions.text import format_amount, format_percent
 from marketlens.operators.filters import day_range
-from marketlens.operators.hierarchy import hierarchy_rollup, join_level_totals, month_pivot, month_unpivot, row_totals
+from marketlens.operators.hierarchy import (
+    hierarchy_rollup,
+    join_level_totals,
+    month_pivot,
+    month_unpivot,
+    row_totals,
+    with_one_row,
+)
 from marketlens.operators.sales import CATEGORY_PATH, category_month_sales
 from marketlens.settings import RunSettings
 
@@ -92,7 +99,8 @@ def category_sheet(
     elif totals_by != "path":
         raise ValueError("totals_by must be 'path' or 'leaf'")
     grand = sheet.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")])
-    g = grand.select(F.struct(*grand.columns).alias("g")).scalar()
+    sheet = with_one_row(sheet, grand, "_grand")
+    g = {m: F.col(f"_grand.{m}") for m in ("gmv", "nmv", "net_items")}
     month_cols = [f"{m}_{label}" for m in METRICS for label in labels]
     return sheet.select(
         *keys,

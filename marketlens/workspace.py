@@ -9,6 +9,7 @@ checkpoint folder gets a fresh private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,12 +45,15 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Used where one intermediate feeds several branches of a plan (for
-    example the rows of a ranking and their moments): it is computed once,
-    its lineage is cut, and a lost executor costs a re-read rather than a
-    recomputation.
+    example the rows of a ranking and their moments) or is both published
+    and returned: it is computed once, in a single job, its lineage is cut,
+    and a lost executor costs a re-read rather than a recomputation. Each
+    call writes a folder of its own.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
