@@ -54,3 +54,18 @@ def gross_to_net(nmv, gmv) -> Column:
 def decimal_sum(x) -> Column:
     """Exact sum of a decimal expression (Spark widens the precision)."""
     return F.sum(col(x))
+
+
+def round_multiple(total, k, places: int) -> Column:
+    """``round(total * k, places)`` exactly, for an exact decimal ``total`` and integer ``k``.
+
+    Multiplying a wide decimal directly makes Spark drop decimal places
+    before rounding. Splitting ``total`` into its integer part ``i`` and
+    fraction ``f`` (same sign) keeps every product exact:
+    ``round(total * k) = i * k + round(f * k)``.
+    """
+    t = col(total)
+    k_dec = col(k).cast("decimal(20,0)")
+    frac = t % F.lit(1)
+    whole = (t - frac).cast("decimal(38,0)")
+    return whole * k_dec + F.round(frac * k_dec, places)

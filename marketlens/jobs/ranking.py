@@ -154,4 +154,6 @@ def viewed_not_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = snapshot(spark, data_dir, s).where(
         day_range("fulfillment_create_date", s.sales_start) & (F.col("is_fulfilled") == 1)
     )
-    return views.join(sold.select("sku"), on="sku", how="left_anti")
+    # Distinct sold SKUs are collapsed per task first, so a hot SKU's lines
+    # never meet in one task.
+    return views.join(sold.select("sku").distinct(), on="sku", how="left_anti")

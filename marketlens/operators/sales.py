@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_key
-from marketlens.functions.money import convert_currency, minor_to_major, round_measure, safe_ratio
+from marketlens.functions.money import convert_currency, minor_to_major, round_measure, round_multiple, safe_ratio
 
 CATEGORY_PATH = ("category1", "category2", "category3")
 SKU_KEYS = ("category1", "category2", "category3", "category4", "sku", "product_id", "product_name", "business_type")
@@ -114,12 +114,14 @@ def sku_sales(
     orders after rounding.
     """
     sums = line_sums(lines, keys)
-    measure_cols = ["orders_sum", "items_sold", "nmv_sum", "gmv_sum", "cart_sum", "coupon_sum"]
+    listings = F.lit(1)
     if catalog_join == "inner":
-        # Repeat each SKU group once per listing, then add the copies up:
-        # the same totals a line-level join would give, exactly.
-        listed = sums.join(sellable_rows(catalog), on="sku", how="inner")
-        sums = listed.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measure_cols])
+        # A line joined to k listings counts k times. Count listings per SKU
+        # (collapsed per task, so a SKU listed very often is no hot spot)
+        # and scale the group sums by k instead of repeating rows.
+        counts = sellable_rows(catalog).groupBy("sku").agg(F.count(F.lit(1)).alias("_listings"))
+        sums = sums.join(counts, on="sku", how="inner")
+        listings = F.col("_listings")
     elif catalog_join == "left_semi":
         # An inner join with the distinct sellable set keeps each group once,
         # like a semi join, but is not pushed below the aggregate: the join
@@ -127,16 +129,22 @@ def sku_sales(
         sums = sums.join(sellable_skus(catalog), on="sku", how="inner")
     else:
         raise ValueError("catalog_join must be 'left_semi' or 'inner'")
+
+    def rounded(c: str, places: int):
+        if catalog_join == "inner":
+            return round_multiple(c, listings, places)
+        return round_measure(c, places)
+
     out = join_traffic(sums, views).select(
         *keys,
-        round_measure("orders_sum", 0).cast("decimal(38,0)").alias("orders"),
-        F.col("items_sold").cast("bigint").alias("items_sold"),
-        round_measure("nmv_sum", 2).cast("decimal(38,2)").alias("nmv"),
-        round_measure("gmv_sum", 2).cast("decimal(38,2)").alias("gmv"),
-        round_measure("cart_sum", 2).cast("decimal(38,2)").alias("cart"),
-        round_measure("coupon_sum", 2).cast("decimal(38,2)").alias("coupon"),
+        rounded("orders_sum", 0).cast("decimal(38,0)").alias("orders"),
+        (F.col("items_sold") * listings).cast("bigint").alias("items_sold"),
+        rounded("nmv_sum", 2).cast("decimal(38,2)").alias("nmv"),
+        rounded("gmv_sum", 2).cast("decimal(38,2)").alias("gmv"),
+        rounded("cart_sum", 2).cast("decimal(38,2)").alias("cart"),
+        rounded("coupon_sum", 2).cast("decimal(38,2)").alias("coupon"),
         F.col("pageview").cast("bigint").alias("pageview"),
-        safe_ratio("items_sold", "pageview").alias("cr"),
+        safe_ratio(F.col("items_sold") * listings, "pageview").alias("cr"),
     )
     return out.where((F.col("items_sold") > min_items) & (F.col("orders") > min_orders))
 

@@ -141,3 +141,23 @@ def test_scan_and_sql_source(spark, sf0001):
     df.createOrReplaceTempView("catalog_view")
     n = sql_source(spark, "SELECT COUNT(*) AS n FROM catalog_view WHERE is_visible = :v", {"v": 1}).collect()[0].n
     assert n == df.where("is_visible = 1").count()
+
+
+def test_round_multiple_is_exact(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(9)
+    rows = []
+    for _ in range(400):
+        digits = rng.randint(0, 10**24)
+        total = Decimal(digits).scaleb(-11) * (1 if rng.random() < 0.7 else -1)
+        rows.append((total, rng.choice([1, 2, 3, 7, 1000, 123457])))
+    # Values sitting on a rounding edge after the multiplication.
+    rows += [(Decimal("0.00499999999"), 1), (Decimal("1.00166666667"), 3), (Decimal("-2.50250000000"), 2)]
+    df = spark.createDataFrame(rows, "t decimal(38,11), k bigint")
+    out = df.select("t", "k", money.round_multiple("t", "k", 2).alias("r2"), money.round_multiple("t", "k", 0).alias("r0")).collect()
+    for r in out:
+        exact = r.t * r.k
+        assert r.r2 == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert r.r0 == exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP)
