@@ -24,6 +24,12 @@ def build_session(master: str | None = None, app_name: str = "marketlens", shuff
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
+        # Streaming de-duplication and running totals keep their state in
+        # RocksDB, off the JVM heap, so large state does not pressure GC.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -28,7 +28,8 @@ from marketlens.workspace import stream_root
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
     """Folder of one streaming query over one source: ``<root>/<name>/<source key>``."""
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    full = source if "://" in source else os.path.abspath(source)
+    key = hashlib.sha1(full.encode("utf-8")).hexdigest()[:16]
     return f"{stream_root(spark)}/{name}/{key}"
 
 
@@ -72,7 +73,8 @@ def run_batches(stream: DataFrame, location: str, output_mode: str, timeout_s: f
 def read_batches(spark: SparkSession, data: str, schema: str) -> DataFrame:
     """All rows written by :func:`run_batches`, with their ``batch_id``."""
     full = f"{schema}, batch_id BIGINT"
-    if not os.path.isdir(data) and not data.startswith(("s3", "hdfs", "gs", "abfs")):
+    if "://" not in data and not os.path.isdir(data):
+        # No micro-batch has written anything yet.
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(data)
 
