@@ -33,10 +33,6 @@ def shift_days(day: date, n: int) -> date:
     return day + timedelta(days=n)
 
 
-def shift_days_col(day, n: int) -> Column:
-    return F.date_add(col(day), n)
-
-
 def day_key(day: date) -> str:
     """``yyyyMMdd`` key of a day, as used for daily partitions."""
     return day.strftime("%Y%m%d")

@@ -51,11 +51,6 @@ def gross_to_net(nmv, gmv) -> Column:
     return safe_ratio(nmv, gmv)
 
 
-def decimal_sum(x) -> Column:
-    """Exact sum of a decimal expression (Spark widens the precision)."""
-    return F.sum(col(x))
-
-
 def round_multiple(total, k, places: int) -> Column:
     """``round(total * k, places)`` exactly, for an exact decimal ``total`` and integer ``k``.
 

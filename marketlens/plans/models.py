@@ -171,7 +171,3 @@ def gmv_trend_forecast(lines: DataFrame, first: date, last: date) -> DataFrame:
         slope.alias("daily_trend"),
         F.col(f"gmv_m{n - 1}").alias("last_month_gmv"),
     )
-
-
-def window_lines(snapshot: DataFrame, first: date, last: date) -> DataFrame:
-    return snapshot.where(day_range("fulfillment_create_date", first, last) & (F.col("is_fulfilled") == 1))

@@ -161,3 +161,12 @@ def test_round_multiple_is_exact(spark):
         exact = r.t * r.k
         assert r.r2 == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r.r0 == exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP)
+
+
+def test_join_sellable_and_run_date(spark):
+    sales_rows = spark.createDataFrame([("s1", 5), ("s2", 7)], "sku string, n int")
+    listed = spark.createDataFrame([("s1",), ("s1",)], "sku string")
+    assert sales.join_sellable(sales_rows, listed).count() == 1
+    assert sales.join_sellable(sales_rows, listed, how="inner").count() == 2
+    r = spark.range(1).select(dates.run_date(date(2025, 9, 1)).alias("d"), dates.run_date().alias("today")).collect()[0]
+    assert r.d == date(2025, 9, 1) and r.today is not None
