@@ -29,23 +29,27 @@ def repeated_snapshot_lines(lines: DataFrame) -> DataFrame:
 def snapshot_changes(lines: DataFrame, before: str, after: str) -> DataFrame:
     """Lines whose fulfilment or net values differ between two snapshots.
 
-    One pass over both snapshots grouped by line id: each side's values
-    are packed in a struct, so the comparison needs no join. NULL equals
+    One pass over both snapshots grouped by line id, with each side's values
+    taken by conditional aggregates (copies of a line within a snapshot are
+    identical), so the comparison needs no join and no sort. A presence
+    flag per side keeps a NULL value apart from a missing line. NULL equals
     NULL; NULL differs from a value.
     """
-    fields = F.struct(*[F.col(c) for c in COMPARED])
-    sides = lines.where(F.col("ds").isin(before, after)).groupBy("order_item_id").agg(
-        F.max(F.when(F.col("ds") == before, fields)).alias("b"),
-        F.max(F.when(F.col("ds") == after, fields)).alias("a"),
-    )
+    sides = {"b": before, "a": after}
+    aggs = []
+    for tag, key in sides.items():
+        on_side = F.col("ds") == F.lit(key)
+        aggs.append(F.max(F.when(on_side, F.lit(1))).alias(f"{tag}_present"))
+        aggs += [F.max(F.when(on_side, F.col(c))).alias(f"{tag}_{c}") for c in COMPARED]
+    both = lines.where(F.col("ds").isin(before, after)).groupBy("order_item_id").agg(*aggs)
     changed = F.lit(False)
     for c in COMPARED:
-        changed = changed | ~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-    return sides.where(F.col("b").isNotNull() & F.col("a").isNotNull() & changed).select(
+        changed = changed | ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
+    return both.where(F.col("b_present").isNotNull() & F.col("a_present").isNotNull() & changed).select(
         "order_item_id",
-        F.col("b.is_fulfilled").alias("is_fulfilled_before"),
-        F.col("a.is_fulfilled").alias("is_fulfilled_after"),
-        F.col("a.fulfillment_create_date").alias("fulfillment_create_date_after"),
-        F.col("b.nmv").alias("nmv_before"),
-        F.col("a.nmv").alias("nmv_after"),
+        F.col("b_is_fulfilled").alias("is_fulfilled_before"),
+        F.col("a_is_fulfilled").alias("is_fulfilled_after"),
+        F.col("a_fulfillment_create_date").alias("fulfillment_create_date_after"),
+        F.col("b_nmv").alias("nmv_before"),
+        F.col("a_nmv").alias("nmv_after"),
     )
