@@ -82,3 +82,22 @@ def test_alert_ignores_session_time_zone(spark):
         assert alert_count(spark, {"order_create_date": datetime(2025, 9, 1, 20, 0, tzinfo=UTC)}) == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_audit_sample_per_shop(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from marketlens.jobs import alerts
+    from marketlens.jobs.common import snapshot
+    from marketlens.operators.sampling import sample_per_group
+    from marketlens.settings import RunSettings
+
+    s = RunSettings()
+    history = alert_history(snapshot(spark, sf001, s), s)
+    sample = alerts.sampled_alert_audit(spark, sf001)
+    sizes = {r.shop_account_name: r.n for r in history.groupBy("shop_account_name").agg(F.count("*").alias("n")).collect()}
+    got = {r.shop_account_name: r.n for r in sample.groupBy("shop_account_name").agg(F.count("*").alias("n")).collect()}
+    assert got == {shop: min(5, n) for shop, n in sizes.items()}
+    assert sample.drop("sample_rank").exceptAll(history).count() == 0
+    again = sample_per_group(history.repartition(11), ["shop_account_name"], k=5, seed=s.run_day.toordinal())
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, sample.collect()), key=str)
