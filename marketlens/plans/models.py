@@ -148,6 +148,8 @@ def gmv_trend_forecast(lines: DataFrame, first: date, last: date) -> DataFrame:
         d = (d.replace(day=28) + timedelta(days=4)).replace(day=1)
     if len(months) < 2:
         raise ValueError("a trend needs at least two months")
+    if len({m for _, m in months}) != len(months):
+        raise ValueError("a window of more than twelve months would repeat a month label")
     labels = {f"{m:02d}": f"m{i}" for i, (_, m) in enumerate(months)}
     monthly = lines.groupBy(
         *CATEGORY_PATH, F.lpad(F.month(utc_day("fulfillment_create_date")).cast("string"), 2, "0").alias("month")
