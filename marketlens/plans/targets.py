@@ -98,7 +98,11 @@ def category_sheet(
         sheet = join_level_totals(sheet.drop(*METRICS), merged, [leaf])
     elif totals_by != "path":
         raise ValueError("totals_by must be 'path' or 'leaf'")
-    grand = sheet.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")])
+    # With path totals every sheet row re-aggregates the input, so the grand
+    # totals are the input's own sums and need no pivot; merged leaf totals
+    # count a leaf once per row and must be summed over the sheet.
+    basis = cms if totals_by == "path" else sheet
+    grand = basis.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")])
     sheet = with_one_row(sheet, grand, "_grand")
     g = {m: F.col(f"_grand.{m}") for m in ("gmv", "nmv", "net_items")}
     month_cols = [f"{m}_{label}" for m in METRICS for label in labels]
