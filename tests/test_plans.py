@@ -38,3 +38,15 @@ def test_target_window_is_pushed_and_columns_pruned(spark, sf0001):
 def test_top_deals_limits_groups_before_the_shuffle(spark, sf0001):
     plan = plan_text(ranking.top_deals_per_category1(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_alert_day_and_flags_are_pushed(spark, sf0001):
+    from marketlens.plans.alert import deep_discount_alert
+    from marketlens.settings import RunSettings
+    from marketlens.sources.tables import read_table
+
+    s = RunSettings()
+    plan = plan_text(deep_discount_alert(read_table(spark, sf0001, "order_lines_hourly"), s.run_day, s))
+    assert "GreaterThanOrEqual(order_create_date,2025-09-01" in plan
+    assert "LessThan(order_create_date,2025-09-02" in plan
+    assert "EqualTo(b2b,0)" in plan
