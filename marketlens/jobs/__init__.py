@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the input tables as ``<table>.parquet``. Run settings
 come from :class:`marketlens.settings.RunSettings` (override the run day
-with ``marketlens.run_day``). Jobs that publish a report write it under
-the session's report folder and return the published data read back, so
-the returned frame no longer carries the computation's lineage.
+with ``marketlens.run_day``). Jobs that publish a report compute it once into
+a table of their own in the shared folder, write the dated report from it
+and return that table, so the returned frame carries no long lineage and is
+never affected by a later rerun replacing the report.
 """
