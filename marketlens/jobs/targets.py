@@ -26,13 +26,16 @@ def _months(s: RunSettings) -> dict[str, str]:
 def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Compute and publish the target report: sections cat1, cat2, cat3.
 
-    The category-month aggregate is the only pass over the order lines; it
-    is checkpointed once and feeds the three section writes.
+    The category-month aggregate is the only pass over the order lines and
+    is written once; the month cells of all three depths come from one
+    grouping-sets aggregation of it, also written once, and each section
+    is a narrow selection of that table.
     """
     s = settings_for(spark)
     cms = materialize(_cms(spark, data_dir, s))
     months = _months(s)
-    sheets = {f"cat{lvl}": plan.category_sheet(cms, lvl, months) for lvl in (1, 2, 3)}
+    pivots = materialize(plan.category_pivots(cms, months))
+    sheets = {f"cat{lvl}": plan.sheet_from_pivots(pivots, cms, lvl, months) for lvl in (1, 2, 3)}
     return publish_sections(spark, sheets, "TargetFile", s.run_day)
 
 

@@ -85,13 +85,48 @@ def category_sheet(
     ``totals_by="leaf"`` totals over every row sharing the deepest category
     name, whatever its parents, as the original spreadsheet did.
     """
+    _check_level(level)
+    pivot = month_pivot(cms, list(CATEGORY_PATH[:level]), METRICS, months)
+    return _finish_sheet(pivot, cms, level, months, totals_by)
+
+
+def category_pivots(cms: DataFrame, months: dict[str, str]) -> DataFrame:
+    """Month cells of all three depths in one aggregation, marked by ``depth``.
+
+    Grouping sets over the category path shuffle the category-month
+    aggregate once for all depths. Columns deeper than a row's depth are
+    NULL; a NULL name within the depth is a real NULL category.
+    """
+    keys = list(CATEGORY_PATH)
+    sets = [keys[:d] for d in (1, 2, 3)]
+    cells = []
+    for m in METRICS:
+        for value, label in months.items():
+            cell = F.sum(F.when(F.col("month") == F.lit(value), F.col(m)))
+            cells.append(F.coalesce(cell, F.lit(0)).alias(f"{m}_{label}"))
+    depth = F.lit(1) + (F.lit(1) - F.grouping("category2")) + (F.lit(1) - F.grouping("category3"))
+    return cms.groupingSets(sets, *keys).agg(*cells, depth.cast("int").alias("depth"))
+
+
+def sheet_from_pivots(pivots: DataFrame, cms: DataFrame, level: int, months: dict[str, str]) -> DataFrame:
+    """One depth of the target sheet (path totals) from :func:`category_pivots`."""
+    _check_level(level)
+    keys = list(CATEGORY_PATH[:level])
+    cells = [f"{m}_{label}" for m in METRICS for label in months.values()]
+    pivot = pivots.where(F.col("depth") == level).select(*keys, *cells)
+    return _finish_sheet(pivot, cms, level, months, "path")
+
+
+def _check_level(level: int) -> None:
     if level not in (1, 2, 3):
         raise ValueError("level must be 1, 2 or 3")
+
+
+def _finish_sheet(pivot: DataFrame, cms: DataFrame, level: int, months: dict[str, str], totals_by: str) -> DataFrame:
+    """Row totals, shares of the grand totals and unit economics of a pivoted depth."""
     keys = list(CATEGORY_PATH[:level])
     labels = list(months.values())
-    pivot = month_pivot(cms, keys, METRICS, months)
-    totals = row_totals(METRICS, labels)
-    sheet = pivot.withColumns(totals)
+    sheet = pivot.withColumns(row_totals(METRICS, labels))
     if totals_by == "leaf":
         leaf = keys[-1]
         merged = sheet.groupBy(leaf).agg(*[F.sum(m).alias(m) for m in METRICS])
