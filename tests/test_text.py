@@ -73,3 +73,42 @@ def test_formats_match_python_on_random_values(spark):
     for r in rows:
         assert r.a == "{:,.2f}".format(r.x)
         assert r.p == "{:.2%}".format(r.x)
+
+
+def _python_scrub(value, name):
+    if value is None:
+        return None
+    text = str(value)
+    for piece in ("(", name, ")", "'", ","):
+        text = text.replace(piece, "")
+    return text.lstrip()
+
+
+def test_scrubbed_alert_matches_python_scrubbing(spark, sf001):
+    from marketlens.jobs import alerts
+    from marketlens.plans.alert import ALERT_COLUMNS, deep_discount_alert
+    from marketlens.settings import RunSettings
+    from marketlens.sources.tables import read_table
+
+    s = RunSettings()
+    alert = deep_discount_alert(read_table(spark, sf001, "order_lines_hourly"), s.run_day, s).collect()
+    expected = sorted(
+        (tuple(_python_scrub(None if r[c] is None else (f"{r[c]:f}" if isinstance(r[c], Decimal) else r[c]), c) for c in ALERT_COLUMNS) for r in alert),
+        key=str,
+    )
+    got = sorted((tuple(r) for r in alerts.alert_export_scrubbed(spark, sf001).collect()), key=str)
+    assert got == expected
+
+
+def test_retyped_export_round_trips_numbers(spark, sf001):
+    from marketlens.jobs import alerts
+    from marketlens.plans.alert import deep_discount_alert
+    from marketlens.settings import RunSettings
+    from marketlens.sources.tables import read_table
+
+    s = RunSettings()
+    alert = deep_discount_alert(read_table(spark, sf001, "order_lines_hourly"), s.run_day, s)
+    retyped = alerts.scrubbed_alert_retyped(spark, sf001)
+    assert retyped.schema == alert.schema
+    numeric = [f.name for f in alert.schema.fields if f.dataType.typeName() != "string"]
+    assert sorted(map(tuple, retyped.select(numeric).collect())) == sorted(map(tuple, alert.select(numeric).collect()))
