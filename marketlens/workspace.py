@@ -17,13 +17,19 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions expose only their configuration.
+        sc = None
+    if sc is not None:
+        if sc.getCheckpointDir():
+            return sc.getCheckpointDir().rstrip("/")
+        if sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+            return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
