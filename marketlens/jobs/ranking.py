@@ -157,3 +157,27 @@ def viewed_not_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct sold SKUs are collapsed per task first, so a hot SKU's lines
     # never meet in one task.
     return views.join(sold.select("sku").distinct(), on="sku", how="left_anti")
+
+
+def campaign_invites_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops to invite to the mega campaign: their well-scoring SKUs not yet entered.
+
+    Takes the positively scored ranking rows without a campaign entry,
+    attaches each SKU's shops from the catalogue (a SKU listed by several
+    shops counts for each), and per shop gives the number of such SKUs,
+    their net merchandise value and the best score. SKUs without a
+    catalogue listing are grouped under a NULL shop.
+    """
+    candidates = plan.not_in_campaign(_unsorted_ranking(spark, data_dir)).select("sku", "nmv", "score")
+    # One row per candidate SKU: value summed over its groups, best score.
+    per_sku = candidates.groupBy("sku").agg(F.sum("nmv").alias("nmv"), F.max("score").alias("score"))
+    shops = table(spark, data_dir, "sku_catalog").select("sku", "shop_account_name").distinct()
+    return (
+        per_sku.join(shops, on="sku", how="left")
+        .groupBy("shop_account_name")
+        .agg(
+            F.count(F.lit(1)).alias("skus"),
+            F.sum("nmv").cast("decimal(38,2)").alias("nmv"),
+            F.max("score").alias("best_score"),
+        )
+    )

@@ -64,6 +64,7 @@ _register(
         "campaign_overlap",
         "unsellable_top_sellers",
         "viewed_not_sold",
+        "campaign_invites_by_shop",
     ],
 )
 _register(
