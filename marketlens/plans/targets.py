@@ -182,9 +182,13 @@ def category_targets(
     s = settings or RunSettings(run_day=as_of)
     months = window_month_labels(as_of, s.target_days)
     cms = category_month_totals(target_lines(snapshot, as_of, s))
+    pivots = category_pivots(cms, months)
     sheets = {}
     for level in (1, 2, 3):
-        sheet = category_sheet(cms, level, months, totals_by if level > 1 else "path")
+        if totals_by == "path" or level == 1:
+            sheet = sheet_from_pivots(pivots, cms, level, months)
+        else:
+            sheet = category_sheet(cms, level, months, totals_by)
         sheets[f"cat{level}"] = format_sheet(sheet, level) if formatted else sheet
     return sheets
 
