@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,10 @@ def snapshot_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the intraday lines as header CSV and read them back with the declared schema."""
-    target = f"{work_root(spark)}/csv_export/order_lines_hourly"
+    source = table_path(data_dir, "order_lines_hourly")
+    # One export folder per source table, replaced whenever that table is exported again.
+    key = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode("utf-8")).hexdigest()[:16]
+    target = f"{work_root(spark)}/csv_export/{key}/order_lines_hourly"
     csv_sink(table(spark, data_dir, "order_lines_hourly"), target)
     return csv_source(spark, target, schema_of("order_lines_hourly"))
 
