@@ -18,6 +18,11 @@ from marketlens.streaming.sinks import latest_per_key, read_batches, run_append,
 # efficient on a backlog, small enough to bound a batch's size.
 FILES_PER_TRIGGER = 256
 
+# Version of the streaming queries' shape. A stream resumes only from a
+# checkpoint written by the same query; raise this when a query changes so
+# it starts from a fresh checkpoint instead of an incompatible one.
+QUERY_VERSION = "v1"
+
 _ALERT_SCHEMA = (
     "sku STRING, product_name STRING, category1 STRING, category2 STRING, category3 STRING, "
     "promotion_amount DECIMAL(18,5), unit_price DECIMAL(18,5), paid_price DECIMAL(18,5), "
@@ -32,7 +37,7 @@ _DEDUP_COLUMNS = ("order_item_id", "sales_order_id", "sku", "order_create_date",
 def deep_discount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows appended as intraday lines arrive; a reloaded line adds nothing."""
     source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, "deep_discount_alert", source)
+    where = stream_location(spark, f"deep_discount_alert_{QUERY_VERSION}", source)
     stream = reports.new_alert_rows(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     return spark.read.schema(f"order_day DATE, {_ALERT_SCHEMA}").parquet(data)
@@ -40,7 +45,7 @@ def deep_discount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday lines landed once per line id, however often they are reloaded."""
     source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, "hourly_lines_dedup", source)
+    where = stream_location(spark, f"hourly_lines_dedup_{QUERY_VERSION}", source)
     stream = reports.first_copy_of_lines(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), _DEDUP_COLUMNS)
     data = run_append(stream, where)
     return spark.read.schema(
@@ -51,7 +56,7 @@ def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running page view and visitor totals per (sku, ds), kept as a keyed table."""
     source = table_path(data_dir, "sku_traffic")
-    where = stream_location(spark, "traffic_daily_totals", source)
+    where = stream_location(spark, f"traffic_daily_totals_{QUERY_VERSION}", source)
     stream = reports.traffic_running_totals(stream_table(spark, data_dir, "sku_traffic", FILES_PER_TRIGGER))
     data = run_batches(stream, where, "update")
     log = read_batches(spark, data, "sku STRING, ds STRING, ipv BIGINT, uv BIGINT, rows BIGINT")
@@ -61,7 +66,7 @@ def category_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fulfilled sales per top category and fulfilment day of the latest snapshot."""
     s = settings_for(spark)
     source = table_path(data_dir, "order_lines")
-    where = stream_location(spark, f"category_day_sales_{s.snapshot_key}", source)
+    where = stream_location(spark, f"category_day_sales_{s.snapshot_key}_{QUERY_VERSION}", source)
     stream = reports.category_day_running_sales(stream_table(spark, data_dir, "order_lines", FILES_PER_TRIGGER), s.snapshot_key)
     data = run_batches(stream, where, "update")
     log = read_batches(
@@ -86,7 +91,7 @@ def shop_alert_hourly_windows_stream(spark: SparkSession, data_dir: str) -> Data
     monitor's counts are a small aggregate over those rows.
     """
     source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, "shop_alert_hourly", source)
+    where = stream_location(spark, f"shop_alert_hourly_{QUERY_VERSION}", source)
     stream = reports.new_alert_rows_by_hour(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     rows = spark.read.schema(f"window_start TIMESTAMP, order_day DATE, {_ALERT_SCHEMA}").parquet(data)
