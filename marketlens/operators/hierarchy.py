@@ -2,8 +2,8 @@
 
 These operators work on the small category-by-month aggregate, never on
 order lines, so their joins and shuffles are cheap at any scale. Whole-
-table totals are computed once as a one-row aggregate and read back as a
-scalar subquery, which Spark evaluates once and inlines as a literal.
+table totals are computed once as a one-row aggregate and applied as
+literals.
 """
 
 from __future__ import annotations
@@ -104,24 +104,24 @@ def grand_totals(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return df.agg(*[F.sum(m).alias(m) for m in metrics])
 
 
-def with_one_row(df: DataFrame, one_row: DataFrame, name: str) -> DataFrame:
-    """Attach a one-row frame's values to every row as struct column ``name``.
+def one_row_values(one_row: DataFrame) -> dict:
+    """The values of a one-row aggregate, fetched once, as Python values.
 
-    The one-row frame becomes a single scalar subquery, evaluated once and
-    inlined as a literal: no join, and nothing but that row is gathered.
-    Read the values as ``F.col(f"{name}.<field>")`` and drop ``name`` after.
+    Whole-table totals and moments are a single row however large the
+    input; applying them as literals keeps later filters free to move
+    through the projection without copying a subquery into every
+    reference. This runs the aggregate immediately.
     """
-    packed = one_row.select(F.struct(*one_row.columns).alias(name)).scalar()
-    return df.withColumn(name, packed)
+    rows = one_row.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one row, got {len(rows)}")
+    return rows[0].asDict()
 
 
 def share_of_total(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """Add ``name = metric / sum(metric over all rows)`` for each ``name: metric``.
 
-    The totals are one aggregate, evaluated once as a scalar subquery.
+    The totals are one aggregate, computed once and applied as literals.
     """
-    totals = grand_totals(df, list(dict.fromkeys(metrics.values())))
-    out = with_one_row(df, totals, "_totals")
-    return out.withColumns({name: safe_ratio(F.col(m), F.col(f"_totals.{m}")) for name, m in metrics.items()}).drop(
-        "_totals"
-    )
+    totals = one_row_values(grand_totals(df, list(dict.fromkeys(metrics.values()))))
+    return df.withColumns({name: safe_ratio(F.col(m), F.lit(totals[m])) for name, m in metrics.items()})

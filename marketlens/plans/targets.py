@@ -23,8 +23,8 @@ from marketlens.operators.hierarchy import (
     join_level_totals,
     month_pivot,
     month_unpivot,
+    one_row_values,
     row_totals,
-    with_one_row,
 )
 from marketlens.operators.sales import CATEGORY_PATH, category_month_sales
 from marketlens.settings import RunSettings
@@ -137,9 +137,8 @@ def _finish_sheet(pivot: DataFrame, cms: DataFrame, level: int, months: dict[str
     # totals are the input's own sums and need no pivot; merged leaf totals
     # count a leaf once per row and must be summed over the sheet.
     basis = cms if totals_by == "path" else sheet
-    grand = basis.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")])
-    sheet = with_one_row(sheet, grand, "_grand")
-    g = {m: F.col(f"_grand.{m}") for m in ("gmv", "nmv", "net_items")}
+    grand = one_row_values(basis.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")]))
+    g = {m: F.lit(grand[m]) for m in ("gmv", "nmv", "net_items")}
     month_cols = [f"{m}_{label}" for m in METRICS for label in labels]
     return sheet.select(
         *keys,
