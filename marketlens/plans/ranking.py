@@ -6,7 +6,7 @@ then joined to per-SKU traffic, the sellable SKU set and the approved
 campaign entries. Those joins are keyed by SKU and Spark's adaptive
 execution broadcasts a side only when its measured size is under the
 broadcast threshold, and sort-merges otherwise. Moments of the scored
-metrics are one more aggregate, read back as a scalar subquery.
+metrics are one more aggregate, a single row applied to the rows as literals.
 """
 
 from __future__ import annotations
