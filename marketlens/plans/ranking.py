@@ -102,7 +102,12 @@ def _weights(settings: RunSettings) -> dict[str, float]:
 
 
 def score_rows(rows: DataFrame, settings: RunSettings, within: tuple[str, ...] = ()) -> DataFrame:
-    """Add the 11 weighted z-scores and their sum ``score``."""
+    """Add the 11 weighted z-scores and their sum ``score``.
+
+    Whole-table moments are computed immediately from ``rows``, which are
+    then read again for the scores; at scale pass rows that were written
+    once (:func:`marketlens.workspace.materialize`), as the jobs do.
+    """
     weights = _weights(settings)
     scored = grouped_weighted_zscores(rows, weights, within) if within else weighted_zscores(rows, weights)
     return composite_score(scored, [f"{m}_score" for m in METRICS])
