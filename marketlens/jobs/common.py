@@ -25,16 +25,19 @@ def snapshot(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataF
     return snapshot_scan(read_table(spark, data_dir, "order_lines"), settings.snapshot_key)
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, as_of: date, csv_copy: bool = False) -> DataFrame:
+def publish(
+    spark: SparkSession, df: DataFrame, name: str, as_of: date, csv_copy: bool = False, copy_first: bool = True
+) -> DataFrame:
     """Write ``df`` as the dated report ``name`` and return the published rows.
 
     The rows are computed once into a table of this call's own in the
     shared folder; the report (and, with ``csv_copy``, a header-CSV copy at
     ``<report>.csv``) is written from that table, and that table is
     returned, so a later rerun replacing the dated report never pulls files
-    from under the returned frame.
+    from under the returned frame. ``copy_first=False`` skips the copy for
+    a ``df`` that is already a cheap plan over such a table.
     """
-    rows = materialize(df)
+    rows = materialize(df) if copy_first else df
     root = report_root(spark)
     dated_report_sink(rows, root, name, as_of)
     if csv_copy:

@@ -49,7 +49,8 @@ def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     s = settings_for(spark)
     rows = materialize(plan.ranking_rows(*_inputs(spark, data_dir), s))
     ranked = plan.sort_ranking(plan.score_rows(rows, s))
-    return plan.sort_ranking(publish(spark, ranked, "MegaL3_special", s.run_day))
+    # The scores are a projection of the written rows: publish them directly.
+    return publish(spark, ranked, "MegaL3_special", s.run_day, copy_first=False)
 
 
 def _unsorted_ranking(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
