@@ -69,3 +69,25 @@ def test_traffic_totals_stream_updates_keys(spark, sf001):
         F.sum("ipv").alias("ipv"), F.sum("uv").alias("uv"), F.count(F.lit(1)).alias("rows")
     )
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.select(*out.columns).collect()))
+
+
+def test_keyed_table_reads_latest_batch_per_key(spark):
+    from marketlens.streaming.sinks import latest_per_key, read_batches
+
+    folder = tempfile.mkdtemp(prefix="keyed-")
+    data = os.path.join(folder, "data")
+    spark.createDataFrame([("a", "d1", 1), ("b", "d1", 5), (None, "d1", 7)], "sku string, ds string, v bigint").write.parquet(
+        os.path.join(data, "batch_id=0")
+    )
+    spark.createDataFrame([("a", "d1", 3), (None, "d1", 9)], "sku string, ds string, v bigint").write.parquet(
+        os.path.join(data, "batch_id=1")
+    )
+    # A replayed batch overwrites its own folder, so it is counted once.
+    spark.createDataFrame([("a", "d1", 3), (None, "d1", 9)], "sku string, ds string, v bigint").write.mode("overwrite").parquet(
+        os.path.join(data, "batch_id=1")
+    )
+    log = read_batches(spark, data, "sku STRING, ds STRING, v BIGINT")
+    got = {(r.sku, r.ds): r.v for r in latest_per_key(log, ["sku", "ds"]).collect()}
+    assert got == {("a", "d1"): 3, ("b", "d1"): 5, (None, "d1"): 9}
+    empty = read_batches(spark, os.path.join(folder, "missing"), "sku STRING, ds STRING, v BIGINT")
+    assert latest_per_key(empty, ["sku", "ds"]).count() == 0
