@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import MONTH_NAMES, utc_day
 from marketlens.functions.money import convert_currency, safe_ratio
-from marketlens.operators.filters import day_range
 from marketlens.operators.hierarchy import month_pivot
 from marketlens.operators.sales import CATEGORY_PATH
 from marketlens.operators.scoring import weighted_zscores

@@ -5,8 +5,6 @@ import tempfile
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from marketlens.operators.frames import skip_rows, with_row_identity
 from marketlens.sources.files import csv_sink, csv_source, dated_report_sink, multi_section_sink
 from marketlens.sources.schemas import schema_of

@@ -2,10 +2,9 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from marketlens.jobs import models as model_jobs
@@ -13,7 +12,7 @@ from marketlens.plans import models
 from marketlens.plans.ranking import METRICS, ranking_rows, score_rows
 from marketlens.plans.score_history import score_history
 from marketlens.settings import RunSettings
-from tests.rows import UTC, order_lines
+from tests.rows import order_lines
 
 
 def test_kmeans_assigns_nearest_centre(spark, sf001):

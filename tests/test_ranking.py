@@ -2,9 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-from pyspark.sql import functions as F
-
 from marketlens.operators.scoring import composite_score, weighted_zscores
 from marketlens.plans.ranking import METRICS, deal_ranking, ranking_rows, score_rows
 from marketlens.settings import RANKING_WEIGHTS, RunSettings

@@ -3,16 +3,9 @@
 import random
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from marketlens.functions.text import format_amount, format_percent, retype_columns, scrub_cells, strip_leading
 
 
-def one(spark, df, expr):
-    return df.select(expr.alias("x")).collect()[0].x
-
-
 def test_scrub_examples(spark):
     df = spark.createDataFrame(
         [("('orders', 12.5)", "('product_name', 'Shirt (Blue, XL)')", "('cart', 'go cart')", "('cr', None)")],
