@@ -101,3 +101,56 @@ def test_audit_sample_per_shop(spark, sf001):
     assert sample.drop("sample_rank").exceptAll(history).count() == 0
     again = sample_per_group(history.repartition(11), ["shop_account_name"], k=5, seed=s.run_day.toordinal())
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, sample.collect()), key=str)
+
+
+def test_alert_matches_brute_force_on_random_rows(spark):
+    import random
+    from decimal import Decimal
+
+    rng = random.Random(17)
+    vouchers = [None, "", "REF1", "ref1", "REFX ", " REF2", "V1", "V1 ", "SAVE10"]
+    cats = [None, "gear", "Seller Packaging Material", "seller packaging material", "Cups"]
+    prices = [None, Decimal("0"), Decimal("-10"), Decimal("100"), Decimal("2.5"), Decimal("99999.99999")]
+    times = [
+        datetime(2025, 8, 31, 23, 59, 59, tzinfo=UTC),
+        datetime(2025, 9, 1, 0, 0, tzinfo=UTC),
+        datetime(2025, 9, 1, 23, 59, 59, 999999, tzinfo=UTC),
+        datetime(2025, 9, 2, 0, 0, tzinfo=UTC),
+    ]
+    changes = []
+    for i in range(600):
+        unit = rng.choice(prices)
+        paid = None if rng.random() < 0.05 else (
+            None if unit is None else (unit * Decimal(str(rng.choice([0.1, 0.39999, 0.4, 0.41, 1.2, -0.5])))).quantize(Decimal("0.00001"))
+        )
+        changes.append(
+            {
+                "order_item_id": i,
+                "sales_order_id": i // 3,
+                "unit_price": unit,
+                "paid_price": paid,
+                "voucher_code": rng.choice(vouchers),
+                "category3": rng.choice(cats),
+                "b2b": rng.choice([0, 0, 1]),
+                "order_create_date": rng.choice(times),
+            }
+        )
+    lines = order_lines(spark, *changes)
+
+    def alerts(ch):
+        unit, paid = ch["unit_price"], ch["paid_price"]
+        if unit is None or paid is None or unit == 0 or not (paid / unit < Decimal("0.4")):
+            return False
+        if ch["category3"] is None or ch["category3"] == "Seller Packaging Material":
+            return False
+        if ch["voucher_code"] is None or ch["voucher_code"].startswith("REF"):
+            return False
+        day = ch["order_create_date"].astimezone(UTC).date()
+        return ch["b2b"] == 0 and day == RUN
+
+    expected = {(c["sales_order_id"], c["unit_price"], c["paid_price"], c["voucher_code"], c["category3"]) for c in changes if alerts(c)}
+    got = {
+        (r.sales_order_id, r.unit_price, r.paid_price, r.voucher_code, r.category3)
+        for r in deep_discount_alert(lines, RUN).collect()
+    }
+    assert got == expected and len(expected) > 5
