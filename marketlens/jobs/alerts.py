@@ -81,6 +81,6 @@ def sampled_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = settings_for(spark)
     history = plan.alert_history(snapshot(spark, data_dir, s), s)
-    return sample_per_group(history, ["shop_account_name"], k=5, seed=s.run_day.toordinal()).withColumn(
+    return sample_per_group(history, ["shop_account_name"], k=s.audit_sample_size, seed=s.run_day.toordinal()).withColumn(
         "sample_rank", F.col("sample_rank").cast("int")
     )

@@ -13,13 +13,8 @@ from marketlens.plans import models, ranking, score_history
 from marketlens.plans.targets import target_lines, target_window
 from marketlens.workspace import materialize
 
-# Days after fulfilment by which a return has normally been booked; lines
-# fulfilled earlier have a known outcome, later ones are scored.
-RETURN_SETTLE_DAYS = 30
-
-
 def sku_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments of the ranked SKUs by their eleven standardised deal metrics (k-means, k=5)."""
+    """Segments of the ranked SKUs by their eleven standardised deal metrics (k-means, 5 segments)."""
     s = settings_for(spark)
     rows = materialize(
         ranking.ranking_rows(
@@ -30,7 +25,7 @@ def sku_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
             s,
         )
     )
-    return models.kmeans_segments(rows, ranking.METRICS, k=5)
+    return models.kmeans_segments(rows, ranking.METRICS, k=s.segment_count)
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +37,9 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores the lines fulfilled since.
     """
     s = settings_for(spark)
-    cutoff = F.lit(utc_midnight(s.run_day - timedelta(days=RETURN_SETTLE_DAYS)))
+    # Lines fulfilled before the cut-off have a booked return outcome; later
+    # ones are scored.
+    cutoff = F.lit(utc_midnight(s.run_day - timedelta(days=s.return_settle_days)))
     lines = snapshot(spark, data_dir, s).where(
         (F.col("is_fulfilled") == 1) & F.col("fulfillment_create_date").isNotNull()
     )
@@ -66,14 +63,14 @@ def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal ranking recomputed for each of the seven run days up to the run day."""
+    """The deal ranking recomputed for each run day of the week up to the run day."""
     s = settings_for(spark)
     return score_history.score_history(
         snapshot(spark, data_dir, s),
         table(spark, data_dir, "sku_traffic"),
         table(spark, data_dir, "sku_catalog"),
         table(spark, data_dir, "campaign_skus"),
-        s.run_day - timedelta(days=6),
+        s.run_day - timedelta(days=s.history_days - 1),
         s.run_day,
         s,
     )

@@ -59,6 +59,11 @@ class RunSettings:
     ranking_weights: dict[str, float] = field(default_factory=lambda: dict(RANKING_WEIGHTS))
     min_items_sold: int = 1
     min_orders: int = 1
+    # Reports built on the ranking and the alert.
+    history_days: int = 7
+    audit_sample_size: int = 5
+    segment_count: int = 5
+    return_settle_days: int = 30
 
     @property
     def snapshot_day(self) -> date:
