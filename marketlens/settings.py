@@ -1,13 +1,14 @@
 """Run settings shared by the report jobs.
 
 Every constant the reports depend on lives here, so a scheduled run only
-has to change the run day. Settings can be overridden per Spark session:
-``spark.conf.set("marketlens.run_day", "2025-09-02")``.
+has to change the run day. Settings can be overridden per Spark session,
+for example ``spark.conf.set("marketlens.run_day", "2025-09-02")`` or
+``spark.conf.set("marketlens.master_campaign_id", "10300")``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date, timedelta
 
 # Category-one names left out of the deal ranking: their prices are set
@@ -91,8 +92,27 @@ class RunSettings:
 
     @classmethod
     def from_session(cls, spark) -> "RunSettings":
-        """Defaults, with ``marketlens.run_day`` taken from the session if set."""
-        value = spark.conf.get("marketlens.run_day", None)
-        if value:
-            return cls(run_day=date.fromisoformat(value))
-        return cls()
+        """Defaults, overridden by session settings ``marketlens.<name>``.
+
+        Dates are ``YYYY-MM-DD``; lists of names are comma-separated.
+        Weights are not read from the session.
+        """
+        values = {}
+        for f in fields(cls):
+            raw = spark.conf.get(f"marketlens.{f.name}", None)
+            if raw is None or raw == "":
+                continue
+            default = getattr(cls(), f.name)
+            if isinstance(default, date):
+                values[f.name] = date.fromisoformat(raw)
+            elif isinstance(default, bool):
+                values[f.name] = raw.strip().lower() in ("1", "true", "yes")
+            elif isinstance(default, int):
+                values[f.name] = int(raw)
+            elif isinstance(default, float):
+                values[f.name] = float(raw)
+            elif isinstance(default, str):
+                values[f.name] = raw
+            elif isinstance(default, tuple):
+                values[f.name] = tuple(part.strip() for part in raw.split(",") if part.strip())
+        return cls(**values)

@@ -30,3 +30,22 @@ def test_run_day_from_session(spark, sf001):
     finally:
         spark.conf.unset("marketlens.run_day")
     assert RunSettings.from_session(spark).run_day == RunSettings().run_day
+
+
+def test_other_settings_from_session(spark):
+    keys = {
+        "marketlens.master_campaign_id": "10300",
+        "marketlens.alert_max_ratio": "0.35",
+        "marketlens.ranking_excluded_category1": "Groceries, Motors",
+        "marketlens.history_days": "3",
+    }
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        s = RunSettings.from_session(spark)
+        assert s.master_campaign_id == 10300 and s.alert_max_ratio == 0.35 and s.history_days == 3
+        assert s.ranking_excluded_category1 == ("Groceries", "Motors")
+        assert s.run_day == RunSettings().run_day
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
