@@ -14,11 +14,17 @@ def plan_text(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+# The only window without a partition key ranks the 100 rows a top-100 keeps.
+_SINGLE_TASK_WINDOW_OK = {"top_viewed_skus_approx"}
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - _SKIP))
 def test_no_python_and_no_cartesian_products(spark, sf0001, name):
     plan = plan_text(JOBS[name](spark, sf0001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plan has {bad}"
+    if name not in _SINGLE_TASK_WINDOW_OK:
+        assert "Exchange SinglePartition" not in plan or "Window" not in plan, f"{name} windows over one partition"
 
 
 def test_snapshot_and_window_filters_are_pushed(spark, sf0001):
@@ -50,3 +56,8 @@ def test_alert_day_and_flags_are_pushed(spark, sf0001):
     assert "GreaterThanOrEqual(order_create_date,2025-09-01" in plan
     assert "LessThan(order_create_date,2025-09-02" in plan
     assert "EqualTo(b2b,0)" in plan
+
+
+def test_single_task_window_is_detected(spark, sf0001):
+    plan = plan_text(JOBS["top_viewed_skus_approx"](spark, sf0001))
+    assert "Exchange SinglePartition" in plan and "Window" in plan
