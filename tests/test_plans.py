@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no all-pairs joins."""
 
+import re
+
 import pytest
 
 from marketlens.jobs import ranking, targets
@@ -14,6 +16,10 @@ def plan_text(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+# A window whose specification starts with an ordering term has no
+# partition key and runs in a single task.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,()]* (ASC|DESC)")
+
 # The only window without a partition key ranks the 100 rows a top-100 keeps.
 _SINGLE_TASK_WINDOW_OK = {"top_viewed_skus_approx"}
 
@@ -24,7 +30,7 @@ def test_no_python_and_no_cartesian_products(spark, sf0001, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plan has {bad}"
     if name not in _SINGLE_TASK_WINDOW_OK:
-        assert "Exchange SinglePartition" not in plan or "Window" not in plan, f"{name} windows over one partition"
+        assert not UNPARTITIONED_WINDOW.search(plan), f"{name} has a window without a partition key"
 
 
 def test_snapshot_and_window_filters_are_pushed(spark, sf0001):
@@ -59,5 +65,5 @@ def test_alert_day_and_flags_are_pushed(spark, sf0001):
 
 
 def test_single_task_window_is_detected(spark, sf0001):
-    plan = plan_text(JOBS["top_viewed_skus_approx"](spark, sf0001))
-    assert "Exchange SinglePartition" in plan and "Window" in plan
+    assert UNPARTITIONED_WINDOW.search(plan_text(JOBS["top_viewed_skus_approx"](spark, sf0001)))
+    assert not UNPARTITIONED_WINDOW.search(plan_text(JOBS["top_deals_per_category1"](spark, sf0001)))
