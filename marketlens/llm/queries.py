@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import mark_contamination
+from marketlens.llm.languages import identify_languages, learn_languages
+from marketlens.llm.quality import learn_quality, score_quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256_of_list(F.col("items")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _fold(key: str, folds: int) -> Column:
+    """A fixed fold of each row, from its key alone."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three of four folds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    model = learn_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+#: Documents with a lower quality score are rejected.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four of five folds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels")
+    model = learn_quality(docs, labels.where(_fold("doc_id", 5) != 0))
+    scored = score_quality(docs.withColumn("held_out", _fold("doc_id", 5) == 0), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
