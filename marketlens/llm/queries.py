@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
+from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
 
 
@@ -59,3 +60,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(docs, labels.where(_fold("doc_id", 5) != 0))
     scored = score_quality(docs.withColumn("held_out", _fold("doc_id", 5) == 0), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sampled segmentation of every document, and whether it decodes to the very same text."""
+    table = PieceTable.load()
+    cut = sample_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), table)
+    same = decode_pieces(F.col("pieces"), table, spark).eqNullSafe(F.col("text"))
+    return cut.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", same.alias("lossless"))
