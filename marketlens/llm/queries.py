@@ -13,6 +13,7 @@ from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
 from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
+from marketlens.llm.secrets import PATTERNS, find_secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = sample_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), table)
     same = decode_pieces(F.col("pieces"), table, spark).eqNullSafe(F.col("text"))
     return cut.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", same.alias("lossless"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by known form, and all spans as ``kind:start:end``."""
+    found = find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[count(kind) for kind in PATTERNS], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
