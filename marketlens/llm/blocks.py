@@ -13,17 +13,17 @@ import pyarrow.compute as pc
 BLOCK_CHARS = 4_000_000
 
 
-def text_blocks(batch: pa.Array, most: int = BLOCK_CHARS) -> Iterator[list[str]]:
-    """The texts of a batch in order, in lists of at most ``most`` bytes.
+def text_blocks(batch: pa.Array, most: int = BLOCK_CHARS) -> Iterator[list]:
+    """The texts (or their bytes) of a batch in order, in lists of at most ``most`` bytes.
 
     A longer text gets a list of its own; a null counts as the empty text.
     """
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False))
-    at = 0
+    at, empty = 0, b"" if pa.types.is_binary(batch.type) else ""
     while at < len(batch):
         before = ends[at - 1] if at else 0
         stop = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield [t or "" for t in batch.slice(at, stop - at).to_pylist()]
+        yield [t or empty for t in batch.slice(at, stop - at).to_pylist()]
         at = stop
 
 

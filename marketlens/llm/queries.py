@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
+from marketlens.llm.near_duplicates import group_similar
 from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.secrets import PATTERNS, find_secrets
@@ -85,3 +86,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in PATTERNS], F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85% or more common 4-word n-grams."""
+    grouped = group_similar(_table(spark, data_dir, "documents"), size=4, percent=85)
+    return grouped.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
