@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.chats import format_chats
 from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
 from marketlens.llm.near_duplicates import group_similar
@@ -92,3 +93,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 85% or more common 4-word n-grams."""
     grouped = group_similar(_table(spark, data_dir, "documents"), size=4, percent=85)
     return grouped.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered turn by turn."""
+    return format_chats(_table(spark, data_dir, "conversations"))
