@@ -13,6 +13,7 @@ from marketlens.llm.chats import format_chats
 from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
 from marketlens.llm.near_duplicates import group_similar
+from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.secrets import PATTERNS, find_secrets
@@ -98,3 +99,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered turn by turn."""
     return format_chats(_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    found = nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
