@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,10 +110,10 @@ class PieceTable:
                 found.append((start, start + length, ids[place], weights[place]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of the texts, one after another, and each text's number of pieces."""
+    def sample(self, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the UTF-8 texts, one after another, and each text's number of pieces."""
         number: dict[bytes, int] = {}
-        parts = [_PART.findall(b" " + t.encode("utf-8")) for t in texts]
+        parts = [_PART.findall(b" " + t) for t in texts]
         which = np.array([number.setdefault(p, len(number)) for own in parts for p in own], np.int64)
         sizes = np.fromiter(map(len, number), np.int64, len(number))
         codes = np.frombuffer(b"".join(number), np.uint8)
@@ -148,7 +149,7 @@ class PieceTable:
         # Backward sampling, for every part of every text: draw the last piece, then the one before it.
         lengths = sizes[which]
         place = np.cumsum(lengths) - lengths
-        text_sizes = np.array([sum(map(len, own)) for own in parts], np.int64)
+        text_sizes = np.array([len(t) + 1 for t in texts], np.int64)
         text_begin = np.cumsum(text_sizes) - text_sizes
         of_text = np.repeat(np.arange(len(texts)), [len(own) for own in parts])
         # Equal parts are drawn together, which keeps the tables they need in the processor's cache.
@@ -168,10 +169,19 @@ class PieceTable:
         counts = np.add.reduceat(drawn >= 0, text_begin, dtype=np.int64) if len(texts) else np.zeros(0, np.int64)
         return drawn[drawn >= 0], counts
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded, exactly."""
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in ids])[1:].decode("utf-8")
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of texts from their piece ids, and where each text ends in them."""
+        whole = np.frombuffer(b"".join(self.pieces), np.uint8)
+        size = np.fromiter(map(len, self.pieces), np.int64, len(self.pieces))
+        lengths = size[ids]
+        ends = np.cumsum(lengths)
+        begins = np.cumsum(size) - size
+        data = whole[np.arange(int(lengths.sum())) + np.repeat(begins[ids] - (ends - lengths), lengths)]
+        # Every text that isn't null starts with a blank of its own.
+        text_ends = np.append(0, ends)[np.cumsum(counts)]
+        filled = counts > 0
+        first = np.append(0, text_ends[:-1])[filled]
+        return np.delete(data, first), text_ends - np.cumsum(filled)
 
 
 def sample_pieces(docs: DataFrame, table: PieceTable, key: str = "doc_id", text: str = "text", output: str = "pieces") -> DataFrame:
@@ -197,16 +207,23 @@ def sample_pieces(docs: DataFrame, table: PieceTable, key: str = "doc_id", text:
             yield pa.ListArray.from_arrays(pa.array(ends), flat, mask=texts.is_null())
 
     cut = F.arrow_udf(sample, "array<int>").asNondeterministic()
-    return docs.withColumn(output, cut(F.col(text), F.xxhash64(F.col(key).cast("string"))))
+    return docs.withColumn(output, cut(F.col(text).cast("binary"), F.xxhash64(F.col(key).cast("string"))))
 
 
 def decode_pieces(ids: Column, table: PieceTable, spark) -> Column:
     """The text of a column of piece ids; null stays null."""
     shared = spark.sparkContext.broadcast(table)
 
+    def texts(column: pa.Array) -> pa.Array:
+        counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        data, ends = shared.value.decode(column.flatten().to_numpy(zero_copy_only=False), counts)
+        known = np.packbits(column.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+        offsets = np.append(0, ends).astype(np.int32)
+        return pa.StringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(data), pa.py_buffer(known))
+
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            decoded = shared.value.decode
-            yield pa.array([None if x is None else decoded(x) for x in column.to_pylist()], pa.string())
+            # A few texts at a time keep the arrays small.
+            yield pa.concat_arrays([texts(column.slice(i, 200)) for i in range(0, max(len(column), 1), 200)])
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)

@@ -48,7 +48,7 @@ def test_draws_follow_the_lattice_probabilities():
     table = PieceTable.load(sharpness=0.4)
     n, text = 20_000, "unlike é"
     weights = paths(table, text)
-    ids, counts = table.sample([text] * n, np.arange(n, dtype=np.uint64))
+    ids, counts = table.sample([text.encode()] * n, np.arange(n, dtype=np.uint64))
     ends = np.cumsum(counts)
     seen = Counter(tuple(ids[e - c : e].tolist()) for e, c in zip(ends, counts))
     assert set(seen) <= set(weights)
