@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.common import settings_for
-from marketlens.sources.tables import stream_table, table_path
+from marketlens.sources.tables import single_file_version, stream_table, table_path
 from marketlens.streaming import reports
 from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, stream_location
 
@@ -34,18 +34,29 @@ _ALERT_SCHEMA = (
 )
 _DEDUP_COLUMNS = ("order_item_id", "sales_order_id", "sku", "order_create_date", "paid_price", "unit_price")
 
+
+def _location(spark: SparkSession, name: str, data_dir: str, table: str, *settings: object) -> str:
+    """Where a stream over a table keeps its progress, apart for each version of a single file and its settings."""
+    version = single_file_version(spark, data_dir, table)
+    return stream_location(spark, f"{name}_{QUERY_VERSION}", table_path(data_dir, table), version, *settings)
+
+
+def _alert_settings(spark: SparkSession) -> tuple:
+    s = settings_for(spark)
+    return s.alert_max_ratio, s.alert_excluded_category3, s.alert_voucher_prefix
+
+
 def deep_discount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows appended as intraday lines arrive; a reloaded line adds nothing."""
-    source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, f"deep_discount_alert_{QUERY_VERSION}", source)
+    where = _location(spark, "deep_discount_alert", data_dir, "order_lines_hourly", *_alert_settings(spark))
     stream = reports.new_alert_rows(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     return spark.read.schema(f"order_day DATE, {_ALERT_SCHEMA}").parquet(data)
 
+
 def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday lines landed once per line id, however often they are reloaded."""
-    source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, f"hourly_lines_dedup_{QUERY_VERSION}", source)
+    where = _location(spark, "hourly_lines_dedup", data_dir, "order_lines_hourly")
     stream = reports.first_copy_of_lines(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), _DEDUP_COLUMNS)
     data = run_append(stream, where)
     return spark.read.schema(
@@ -53,20 +64,20 @@ def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "paid_price DECIMAL(18,5), unit_price DECIMAL(18,5)"
     ).parquet(data)
 
+
 def traffic_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running page view and visitor totals per (sku, ds), kept as a keyed table."""
-    source = table_path(data_dir, "sku_traffic")
-    where = stream_location(spark, f"traffic_daily_totals_{QUERY_VERSION}", source)
+    where = _location(spark, "traffic_daily_totals", data_dir, "sku_traffic")
     stream = reports.traffic_running_totals(stream_table(spark, data_dir, "sku_traffic", FILES_PER_TRIGGER))
     data = run_batches(stream, where, "update")
     log = read_batches(spark, data, "sku STRING, ds STRING, ipv BIGINT, uv BIGINT, rows BIGINT")
     return latest_per_key(log, ["sku", "ds"])
 
+
 def category_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fulfilled sales per top category and fulfilment day of the latest snapshot."""
     s = settings_for(spark)
-    source = table_path(data_dir, "order_lines")
-    where = stream_location(spark, f"category_day_sales_{s.snapshot_key}_{QUERY_VERSION}", source)
+    where = _location(spark, "category_day_sales", data_dir, "order_lines", s.snapshot_key)
     stream = reports.category_day_running_sales(stream_table(spark, data_dir, "order_lines", FILES_PER_TRIGGER), s.snapshot_key)
     data = run_batches(stream, where, "update")
     log = read_batches(
@@ -84,14 +95,14 @@ def category_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("gmv").cast("double").alias("gmv"),
     )
 
+
 def shop_alert_hourly_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alert rows and orders per shop and UTC hour of ordering, for a live monitor.
 
     The stream lands each distinct alert row once with its hour; the
     monitor's counts are a small aggregate over those rows.
     """
-    source = table_path(data_dir, "order_lines_hourly")
-    where = stream_location(spark, f"shop_alert_hourly_{QUERY_VERSION}", source)
+    where = _location(spark, "shop_alert_hourly", data_dir, "order_lines_hourly", *_alert_settings(spark))
     stream = reports.new_alert_rows_by_hour(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), settings_for(spark))
     data = run_append(stream, where)
     rows = spark.read.schema(f"window_start TIMESTAMP, order_day DATE, {_ALERT_SCHEMA}").parquet(data)

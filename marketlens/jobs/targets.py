@@ -104,7 +104,9 @@ def category_mix_month_over_month(spark: SparkSession, data_dir: str) -> DataFra
         "share", safe_ratio("gmv", "_month_gmv")
     )
     # Four rows per category: a window over one category's months is bounded.
-    w = Window.partitionBy("category1").orderBy("month")
+    # Months follow their order in the window, which may reach over a new year.
+    place = F.array_position(F.array(*[F.lit(m) for m in months]), F.col("month"))
+    w = Window.partitionBy("category1").orderBy(place)
     out = with_share.withColumn("change", F.col("share") - F.lag("share").over(w))
     names = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("month").cast("int"))
     return out.select(

@@ -100,9 +100,10 @@ class RunSettings:
         values = {}
         for f in fields(cls):
             raw = spark.conf.get(f"marketlens.{f.name}", None)
-            if raw is None or raw == "":
-                continue
             default = getattr(cls(), f.name)
+            # An empty text clears a list; other settings keep their defaults.
+            if raw is None or (raw == "" and not isinstance(default, tuple)):
+                continue
             if isinstance(default, date):
                 values[f.name] = date.fromisoformat(raw)
             elif isinstance(default, bool):

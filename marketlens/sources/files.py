@@ -34,9 +34,9 @@ _CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     # An unquoted empty field is NULL and a quoted one ("") is the empty
-    # string. The reader's null marker is a NUL character so that "" is not
-    # also taken for NULL; a text value of exactly one NUL reads as NULL.
-    "nullValue": "\u0000",
+    # string. The reader's null marker is a text that no value equals, so that
+    # "" is not also taken for NULL.
+    "nullValue": "\u0000null-9f1c5f0e-6a53-4f0b-8d0c-2f7f2d1f7a61\u0000",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }

@@ -8,7 +8,6 @@ the predicate into the Parquet reader when the table is not partitioned).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -60,6 +59,18 @@ def sql_source(spark: SparkSession, text: str, params: Mapping[str, Any] | None
     return spark.sql(text, args=dict(params) if params else None)
 
 
+def single_file_version(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """Time and length of a table stored as one file; None for a folder.
+
+    Spark lists the path, so it may be in any store that Spark reads.
+    """
+    path = table_path(data_dir, table)
+    file = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length").first()
+    if file is None or file.path.rsplit("/", 1)[-1] != path.rsplit("/", 1)[-1]:
+        return None
+    return f"{file.modificationTime.timestamp()}-{file.length}"
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of files arriving in its location.
 
@@ -67,8 +78,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     the file source only tracks folders and globs.
     """
     path = table_path(data_dir, table)
-    if os.path.isfile(path):
-        head, tail = os.path.split(path)
+    if single_file_version(spark, data_dir, table):
+        head, tail = path.rsplit("/", 1)
         path = f"{head}/{{{tail}}}"
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:

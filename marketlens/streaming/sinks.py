@@ -17,19 +17,23 @@ Two sink shapes are used:
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.workspace import stream_root
 
 
-def stream_location(spark: SparkSession, name: str, source: str) -> str:
-    """Folder of one streaming query over one source: ``<root>/<name>/<source key>``."""
-    full = source if "://" in source else os.path.abspath(source)
-    key = hashlib.sha1(full.encode("utf-8")).hexdigest()[:16]
+def stream_location(spark: SparkSession, name: str, source: str, *depends: object) -> str:
+    """Folder of one streaming query over one source: ``<root>/<name>/<key>``.
+
+    The key also covers what else the result ``depends`` on, such as settings
+    or the version of a replaceable file: if any of it changes, the query
+    starts anew instead of going on from progress that no longer fits.
+    """
+    key = hashlib.sha1(repr((source, *depends)).encode("utf-8")).hexdigest()[:16]
     return f"{stream_root(spark)}/{name}/{key}"
 
 
@@ -73,10 +77,13 @@ def run_batches(stream: DataFrame, location: str, output_mode: str, timeout_s: f
 def read_batches(spark: SparkSession, data: str, schema: str) -> DataFrame:
     """All rows written by :func:`run_batches`, with their ``batch_id``."""
     full = f"{schema}, batch_id BIGINT"
-    if "://" not in data and not os.path.isdir(data):
+    try:
+        return spark.read.schema(full).parquet(data)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No micro-batch has written anything yet.
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(data)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

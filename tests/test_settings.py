@@ -49,3 +49,11 @@ def test_other_settings_from_session(spark):
     finally:
         for k in keys:
             spark.conf.unset(k)
+
+
+def test_empty_text_clears_a_list(spark):
+    spark.conf.set("marketlens.ranking_excluded_category1", "")
+    try:
+        assert RunSettings.from_session(spark).ranking_excluded_category1 == ()
+    finally:
+        spark.conf.unset("marketlens.ranking_excluded_category1")

@@ -91,3 +91,29 @@ def test_keyed_table_reads_latest_batch_per_key(spark):
     assert got == {("a", "d1"): 3, ("b", "d1"): 5, (None, "d1"): 9}
     empty = read_batches(spark, os.path.join(folder, "missing"), "sku STRING, ds STRING, v BIGINT")
     assert latest_per_key(empty, ["sku", "ds"]).count() == 0
+
+
+def test_streams_do_not_depend_on_how_paths_are_written(spark, sf0001, tmp_path):
+    before = spark.conf.get("marketlens.stream_dir")
+    try:
+        spark.conf.set("marketlens.stream_dir", f"file:{tmp_path}/plain")
+        plain = streams.traffic_daily_totals_stream(spark, sf0001)
+        expected = plain.count()
+        assert expected > 0
+        assert streams.traffic_daily_totals_stream(spark, f"file://{sf0001}").exceptAll(plain).isEmpty()
+    finally:
+        spark.conf.set("marketlens.stream_dir", before)
+
+
+def test_replaced_file_and_changed_ratio_start_anew(spark, sf0001, sf001, tmp_path):
+    target = table_path(str(tmp_path), "order_lines_hourly")
+    for source in (sf0001, sf001):
+        shutil.copy(table_path(source, "order_lines_hourly"), target)
+        ids = spark.read.parquet(target).select("order_item_id").distinct().count()
+        assert streams.hourly_lines_dedup_stream(spark, str(tmp_path)).count() == ids
+    many = streams.deep_discount_alert_stream(spark, str(tmp_path)).count()
+    spark.conf.set("marketlens.alert_max_ratio", "0.2")
+    try:
+        assert 0 < streams.deep_discount_alert_stream(spark, str(tmp_path)).count() < many
+    finally:
+        spark.conf.unset("marketlens.alert_max_ratio")

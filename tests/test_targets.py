@@ -131,3 +131,24 @@ def test_grouping_set_pivots_keep_null_names_apart(spark):
     depth3 = {r.category3: r.gmv for r in sheet_from_pivots(pivots, cms, 3, months).collect()}
     depth2 = [r.gmv for r in sheet_from_pivots(pivots, cms, 2, months).collect()]
     assert depth3 == {None: 5, "Mugs": 7} and depth2 == [12]
+
+
+def test_month_changes_over_a_new_year(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from marketlens.jobs.targets import category_mix_month_over_month
+    from tests.rows import order_lines
+
+    def line(i, category, year, month, gmv):
+        day = datetime(year, month, 15, tzinfo=timezone.utc)
+        return dict(order_item_id=i, ds="20260131", category1=category, fulfillment_create_date=day, gmv=gmv)
+
+    shares = {(2025, 10): (10, 90), (2025, 11): (20, 80), (2025, 12): (30, 70), (2026, 1): (70, 30)}
+    rows = [line(10 * i + j, c, y, m, g) for i, ((y, m), gmvs) in enumerate(shares.items()) for j, (c, g) in enumerate(zip("AB", gmvs))]
+    order_lines(spark, *rows).write.parquet(f"{tmp_path}/order_lines.parquet")
+    spark.conf.set("marketlens.run_day", "2026-02-01")
+    try:
+        found = {r.month: r.change for r in category_mix_month_over_month(spark, str(tmp_path)).where("category1 = 'A'").collect()}
+    finally:
+        spark.conf.unset("marketlens.run_day")
+    assert found["Oct"] is None and abs(found["Jan"] - 0.4) < 1e-9
