@@ -7,6 +7,7 @@ import sys
 
 from marketlens.jobs.registry import JOBS
 from marketlens.session import build_session
+from marketlens.workspace import remove_work
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -20,8 +21,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.run_day:
         spark.conf.set("marketlens.run_day", args.run_day)
-    df = JOBS[args.job](spark, args.data_dir)
-    df.show(args.show, truncate=False)
+    try:
+        JOBS[args.job](spark, args.data_dir).show(args.show, truncate=False)
+    finally:
+        remove_work(spark)
     return 0
 
 

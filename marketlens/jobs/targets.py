@@ -35,7 +35,8 @@ def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, Data
     cms = materialize(_cms(spark, data_dir, s))
     months = _months(s)
     pivots = materialize(plan.category_pivots(cms, months))
-    sheets = {f"cat{lvl}": plan.sheet_from_pivots(pivots, cms, lvl, months) for lvl in (1, 2, 3)}
+    totals = plan.sales_totals(cms)
+    sheets = {f"cat{lvl}": plan.sheet_from_pivots(pivots, totals, lvl, months) for lvl in (1, 2, 3)}
     return publish_sections(spark, sheets, "TargetFile", s.run_day)
 
 
@@ -57,19 +58,19 @@ def category_targets_cat3(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_targets_cat2_leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-2 sheet with totals merged over same-named subcategories."""
     s = settings_for(spark)
-    return plan.category_sheet(_cms(spark, data_dir, s), 2, _months(s), totals_by="leaf")
+    return plan.category_sheet(materialize(_cms(spark, data_dir, s)), 2, _months(s), totals_by="leaf")
 
 
 def category_targets_cat3_leaf_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-3 sheet with totals merged over same-named leaf categories."""
     s = settings_for(spark)
-    return plan.category_sheet(_cms(spark, data_dir, s), 3, _months(s), totals_by="leaf")
+    return plan.category_sheet(materialize(_cms(spark, data_dir, s)), 3, _months(s), totals_by="leaf")
 
 
 def category_targets_formatted_cat1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-1 sheet as published text: grouped two-place amounts and percentages."""
     s = settings_for(spark)
-    return plan.format_sheet(plan.category_sheet(_cms(spark, data_dir, s), 1, _months(s)), 1)
+    return plan.format_sheet(plan.category_sheet(materialize(_cms(spark, data_dir, s)), 1, _months(s)), 1)
 
 
 def category_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -25,6 +27,7 @@ from marketlens.functions.money import convert_currency, safe_ratio
 from marketlens.operators.hierarchy import month_pivot
 from marketlens.operators.sales import CATEGORY_PATH
 from marketlens.operators.scoring import weighted_zscores
+from marketlens.workspace import materialize
 
 
 def standardized(df: DataFrame, metrics: Sequence[str], suffix: str = "_z") -> DataFrame:
@@ -102,7 +105,8 @@ def train_return_model(settled: DataFrame, label: Column, holdout: Column):
     ``holdout`` is true are kept out of training and used to measure the
     area under the ROC curve. Returns ``(model, holdout_auc)``.
     """
-    data = return_features(settled).withColumn("label", label.cast("double")).withColumn("_holdout", holdout)
+    # Fitting and measuring read the rows many times, so they are written once.
+    data = materialize(return_features(settled).withColumn("label", label.cast("double")).withColumn("_holdout", holdout))
     hasher = FeatureHasher(inputCols=list(RETURN_FEATURES), outputCol="features", numFeatures=1 << 14)
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, featuresCol="features", labelCol="label")
     model = Pipeline(stages=[hasher, lr]).fit(data.where(~F.col("_holdout")))
@@ -136,9 +140,10 @@ def gmv_trend_forecast(lines: DataFrame, first: date, last: date) -> DataFrame:
     """Next month's gmv per category path from a linear trend of daily gmv.
 
     Each window month's gmv is turned into gmv per day covered (edge months
-    are partial), a least-squares line is fitted over the months, and its
-    value one month on, times that month's length, is the forecast (never
-    below 0). One row per path; the fit is closed-form column arithmetic.
+    are partial), a least-squares line is fitted over the months, each
+    weighing as much as it has days, and its value one month on, times that
+    month's length, is the forecast (never below 0). One row per path; the
+    fit is closed-form column arithmetic.
     """
     months = []
     d = date(first.year, first.month, 1)
@@ -155,13 +160,13 @@ def gmv_trend_forecast(lines: DataFrame, first: date, last: date) -> DataFrame:
     ).agg(F.sum(convert_currency("gmv")).cast("double").alias("gmv"))
     wide = month_pivot(monthly, list(CATEGORY_PATH), ["gmv"], labels)
     n = len(months)
-    xbar = (n - 1) / 2.0
-    sxx = sum((i - xbar) ** 2 for i in range(n))
-    rates = [
-        F.col(f"gmv_m{i}") / F.lit(float(_days_in_window(m, y, first, last))) for i, (y, m) in enumerate(months)
-    ]
-    ybar = sum(rates[1:], rates[0]) / F.lit(float(n))
-    slope = sum([r * F.lit((i - xbar) / sxx) for i, r in enumerate(rates[1:], start=1)], rates[0] * F.lit((0 - xbar) / sxx))
+    days = [_days_in_window(m, y, first, last) for y, m in months]
+    xbar = sum(i * d for i, d in enumerate(days)) / sum(days)
+    sxx = sum(d * (i - xbar) ** 2 for i, d in enumerate(days))
+    # A month's daily rate times its days is its gmv.
+    gmv = [F.col(f"gmv_m{i}") for i in range(n)]
+    ybar = reduce(add, gmv) / F.lit(float(sum(days)))
+    slope = reduce(add, [g * F.lit((i - xbar) / sxx) for i, g in enumerate(gmv)])
     nxt_y, nxt_m = (months[-1][0] + 1, 1) if months[-1][1] == 12 else (months[-1][0], months[-1][1] + 1)
     next_days = calendar.monthrange(nxt_y, nxt_m)[1]
     rate_next = ybar + slope * F.lit(n - xbar)

@@ -19,6 +19,7 @@ from marketlens.functions.money import safe_ratio
 from marketlens.functions.text import format_amount, format_percent
 from marketlens.operators.filters import day_range
 from marketlens.operators.hierarchy import (
+    grand_totals,
     hierarchy_rollup,
     join_level_totals,
     month_pivot,
@@ -86,8 +87,18 @@ def category_sheet(
     name, whatever its parents, as the original spreadsheet did.
     """
     _check_level(level)
-    pivot = month_pivot(cms, list(CATEGORY_PATH[:level]), METRICS, months)
-    return _finish_sheet(pivot, cms, level, months, totals_by)
+    keys = list(CATEGORY_PATH[:level])
+    sheet = month_pivot(cms, keys, METRICS, months).withColumns(row_totals(METRICS, list(months.values())))
+    if totals_by == "path":
+        # Every sheet row re-aggregates the input, so the grand totals are
+        # the input's own sums and need no pivot.
+        return _finish_sheet(sheet, sales_totals(cms), level, months)
+    if totals_by != "leaf":
+        raise ValueError("totals_by must be 'path' or 'leaf'")
+    merged = sheet.groupBy(keys[-1]).agg(*[F.sum(m).alias(m) for m in METRICS])
+    sheet = join_level_totals(sheet.drop(*METRICS), merged, [keys[-1]])
+    # Merged totals count a leaf once per row, so they are summed over the sheet.
+    return _finish_sheet(sheet, sales_totals(sheet), level, months)
 
 
 def category_pivots(cms: DataFrame, months: dict[str, str]) -> DataFrame:
@@ -108,13 +119,22 @@ def category_pivots(cms: DataFrame, months: dict[str, str]) -> DataFrame:
     return cms.groupingSets(sets, *keys).agg(*cells, depth.cast("int").alias("depth"))
 
 
-def sheet_from_pivots(pivots: DataFrame, cms: DataFrame, level: int, months: dict[str, str]) -> DataFrame:
-    """One depth of the target sheet (path totals) from :func:`category_pivots`."""
+def sales_totals(rows: DataFrame) -> dict:
+    """Sums over all rows that the category mix is taken of."""
+    return one_row_values(grand_totals(rows, ["gmv", "nmv", "net_items"]))
+
+
+def sheet_from_pivots(pivots: DataFrame, totals: dict, level: int, months: dict[str, str]) -> DataFrame:
+    """One depth of the target sheet (path totals) from :func:`category_pivots`.
+
+    ``totals`` are the :func:`sales_totals` of the category-month aggregate,
+    the same for all depths.
+    """
     _check_level(level)
     keys = list(CATEGORY_PATH[:level])
     cells = [f"{m}_{label}" for m in METRICS for label in months.values()]
     pivot = pivots.where(F.col("depth") == level).select(*keys, *cells)
-    return _finish_sheet(pivot, cms, level, months, "path")
+    return _finish_sheet(pivot.withColumns(row_totals(METRICS, list(months.values()))), totals, level, months)
 
 
 def _check_level(level: int) -> None:
@@ -122,23 +142,11 @@ def _check_level(level: int) -> None:
         raise ValueError("level must be 1, 2 or 3")
 
 
-def _finish_sheet(pivot: DataFrame, cms: DataFrame, level: int, months: dict[str, str], totals_by: str) -> DataFrame:
-    """Row totals, shares of the grand totals and unit economics of a pivoted depth."""
+def _finish_sheet(sheet: DataFrame, totals: dict, level: int, months: dict[str, str]) -> DataFrame:
+    """Shares of the grand totals and unit economics of a pivoted depth."""
     keys = list(CATEGORY_PATH[:level])
     labels = list(months.values())
-    sheet = pivot.withColumns(row_totals(METRICS, labels))
-    if totals_by == "leaf":
-        leaf = keys[-1]
-        merged = sheet.groupBy(leaf).agg(*[F.sum(m).alias(m) for m in METRICS])
-        sheet = join_level_totals(sheet.drop(*METRICS), merged, [leaf])
-    elif totals_by != "path":
-        raise ValueError("totals_by must be 'path' or 'leaf'")
-    # With path totals every sheet row re-aggregates the input, so the grand
-    # totals are the input's own sums and need no pivot; merged leaf totals
-    # count a leaf once per row and must be summed over the sheet.
-    basis = cms if totals_by == "path" else sheet
-    grand = one_row_values(basis.agg(*[F.sum(m).alias(m) for m in ("gmv", "nmv", "net_items")]))
-    g = {m: F.lit(grand[m]) for m in ("gmv", "nmv", "net_items")}
+    g = {m: F.lit(total) for m, total in totals.items()}
     month_cols = [f"{m}_{label}" for m in METRICS for label in labels]
     return sheet.select(
         *keys,
@@ -182,10 +190,11 @@ def category_targets(
     months = window_month_labels(as_of, s.target_days)
     cms = category_month_totals(target_lines(snapshot, as_of, s))
     pivots = category_pivots(cms, months)
+    totals = sales_totals(cms)
     sheets = {}
     for level in (1, 2, 3):
         if totals_by == "path" or level == 1:
-            sheet = sheet_from_pivots(pivots, cms, level, months)
+            sheet = sheet_from_pivots(pivots, totals, level, months)
         else:
             sheet = category_sheet(cms, level, months, totals_by)
         sheets[f"cat{level}"] = format_sheet(sheet, level) if formatted else sheet

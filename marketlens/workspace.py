@@ -45,9 +45,19 @@ def stream_root(spark: SparkSession) -> str:
     return root.rstrip("/") if root else f"{shared_root(spark)}/marketlens/streams"
 
 
+#: Names the work folder of this process, so no other run writes there.
+_RUN = uuid.uuid4().hex
+
+
 def work_root(spark: SparkSession) -> str:
-    """Root folder of intermediate tables written to cut long lineages."""
-    return f"{shared_root(spark)}/marketlens/work"
+    """Folder of this run's intermediate tables, written to cut long lineages."""
+    return f"{shared_root(spark)}/marketlens/work/{_RUN}"
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Remove this run's intermediate tables; frames that jobs returned can't be read any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(work_root(spark))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df):

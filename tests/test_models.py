@@ -65,7 +65,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     days = {"05": 28, "06": 30, "07": 31, "08": 31}
     for r in out[:50]:
         y = [cms.get((r.category1, r.category2, r.category3, m), 0.0) / d for m, d in days.items()]
-        slope, intercept = np.polyfit(np.arange(4), y, 1)
+        slope, intercept = np.polyfit(np.arange(4), y, 1, w=np.sqrt(list(days.values())))
         expected = max(0.0, (intercept + slope * 4) * 30)
         assert r.month == "Sep"
         assert math.isclose(r.gmv_forecast, expected, rel_tol=1e-9, abs_tol=1e-6)

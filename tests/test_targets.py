@@ -107,7 +107,7 @@ def test_properties_on_sample_tables(spark, sf001):
 
 def test_grouping_set_pivots_equal_per_depth_pivots(spark, sf001):
     from marketlens.jobs.common import snapshot
-    from marketlens.plans.targets import category_pivots, sheet_from_pivots
+    from marketlens.plans.targets import category_pivots, sales_totals, sheet_from_pivots
     from marketlens.settings import RunSettings
     from tests.oracle import rows_of_spark
 
@@ -116,20 +116,20 @@ def test_grouping_set_pivots_equal_per_depth_pivots(spark, sf001):
     months = window_month_labels(RUN, 120)
     pivots = category_pivots(cms, months)
     for level in (1, 2, 3):
-        a = sorted(rows_of_spark(sheet_from_pivots(pivots, cms, level, months), 12), key=str)
+        a = sorted(rows_of_spark(sheet_from_pivots(pivots, sales_totals(cms), level, months), 12), key=str)
         b = sorted(rows_of_spark(category_sheet(cms, level, months), 12), key=str)
         assert a == b
 
 
 def test_grouping_set_pivots_keep_null_names_apart(spark):
-    from marketlens.plans.targets import category_pivots, sheet_from_pivots
+    from marketlens.plans.targets import category_pivots, sales_totals, sheet_from_pivots
 
     lines = order_lines(spark, dict(AUG, category3=None, gmv=5), dict(AUG, category3="Mugs", gmv=7))
     cms = category_month_totals(target_lines(lines, RUN))
     months = window_month_labels(RUN, 120)
     pivots = category_pivots(cms, months)
-    depth3 = {r.category3: r.gmv for r in sheet_from_pivots(pivots, cms, 3, months).collect()}
-    depth2 = [r.gmv for r in sheet_from_pivots(pivots, cms, 2, months).collect()]
+    depth3 = {r.category3: r.gmv for r in sheet_from_pivots(pivots, sales_totals(cms), 3, months).collect()}
+    depth2 = [r.gmv for r in sheet_from_pivots(pivots, sales_totals(cms), 2, months).collect()]
     assert depth3 == {None: 5, "Mugs": 7} and depth2 == [12]
 
 
