@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.jobs.common import settings_for
 from marketlens.sources.tables import single_file_version, stream_table, table_path
 from marketlens.streaming import reports
-from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, stream_location
+from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, run_first_copies, stream_location
 
 # Input files taken into one micro-batch: large enough to keep batches
 # efficient on a backlog, small enough to bound a batch's size.
@@ -56,13 +56,16 @@ def deep_discount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday lines landed once per line id, however often they are reloaded."""
-    where = _location(spark, "hourly_lines_dedup", data_dir, "order_lines_hourly")
-    stream = reports.first_copy_of_lines(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), _DEDUP_COLUMNS)
-    data = run_append(stream, where)
-    return spark.read.schema(
+    where = _location(spark, "hourly_lines_landed", data_dir, "order_lines_hourly")
+    stream = reports.lines_by_order_day(stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER), _DEDUP_COLUMNS)
+    data = run_first_copies(stream, where, key="order_item_id", day="order_day")
+    landed = read_batches(
+        spark,
+        data,
         "order_item_id BIGINT, sales_order_id BIGINT, sku STRING, order_create_date TIMESTAMP, "
-        "paid_price DECIMAL(18,5), unit_price DECIMAL(18,5)"
-    ).parquet(data)
+        "paid_price DECIMAL(18,5), unit_price DECIMAL(18,5), order_day STRING",
+    )
+    return landed.select(*_DEDUP_COLUMNS)
 
 
 def traffic_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

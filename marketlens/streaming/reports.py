@@ -43,9 +43,10 @@ def new_alert_rows_by_hour(lines: DataFrame, settings: RunSettings | None = None
     return rows.dropDuplicates()
 
 
-def first_copy_of_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Each line id once: later reloads of a seen id are dropped."""
-    return lines.dropDuplicates(["order_item_id"]).select(*columns)
+def lines_by_order_day(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Order lines with their UTC order day as text; ``unknown`` without an order time."""
+    day = F.coalesce(utc_day("order_create_date").cast("string"), F.lit("unknown"))
+    return lines.select(*columns, day.alias("order_day"))
 
 
 def traffic_running_totals(traffic: DataFrame) -> DataFrame:

@@ -74,8 +74,36 @@ def run_batches(stream: DataFrame, location: str, output_mode: str, timeout_s: f
     return data
 
 
+def run_first_copies(stream: DataFrame, location: str, key: str, day: str, timeout_s: float | None = None) -> str:
+    """Land each ``key`` once in a table partitioned by batch and ``day``.
+
+    Copies of a row are identical, so a copy can only be found among landed
+    rows of its own day: each micro-batch is compared with the days it
+    touches, and no state is kept for the rows seen. ``day`` is a text column
+    without NULLs. A replayed batch overwrites its own folder.
+    """
+    data = f"{location}/data"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The days of one batch, a short list, so that only their folders are read.
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        landed = read_batches(batch.sparkSession, data, schema).where(F.col(day).isin(days) & (F.col("batch_id") < batch_id))
+        new = batch.dropDuplicates([key]).join(landed.select(key), key, "left_anti")
+        new.write.mode("overwrite").partitionBy(day).parquet(f"{data}/batch_id={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{location}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination(timeout_s)
+    return data
+
+
 def read_batches(spark: SparkSession, data: str, schema: str) -> DataFrame:
-    """All rows written by :func:`run_batches`, with their ``batch_id``."""
+    """All rows written by :func:`run_batches` or :func:`run_first_copies`, with their ``batch_id``."""
     full = f"{schema}, batch_id BIGINT"
     try:
         return spark.read.schema(full).parquet(data)

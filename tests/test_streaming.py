@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from marketlens.jobs import streams
 from marketlens.plans.alert import alert_history
 from marketlens.sources.schemas import schema_of
 from marketlens.sources.tables import table_path
+from tests.rows import UTC, order_lines
 
 
 def land(df, table_folder, name):
@@ -56,6 +58,17 @@ def test_dedup_stream_keeps_each_line_once(spark, sf001):
     assert out.count() == ids == out.select("order_item_id").distinct().count()
 
 
+def test_dedup_stream_lands_late_lines_and_those_without_order_time(spark, tmp_path):
+    # Made-up lines: the second file repeats both kinds and brings a late line of an earlier day.
+    columns = spark.createDataFrame([], schema_of("order_lines_hourly")).columns
+    first = [{"order_item_id": 1}, {"order_item_id": 1}, {"order_item_id": 2, "order_create_date": None}]
+    late = {"order_item_id": 3, "order_create_date": datetime(2025, 8, 1, tzinfo=UTC)}
+    for name, lines, ids in (("p1", first, [1, 2]), ("p2", [*first, late], [1, 2, 3]), ("p3", [late], [1, 2, 3])):
+        land(order_lines(spark, *lines).select(*columns), table_path(str(tmp_path), "order_lines_hourly"), name)
+        found = streams.hourly_lines_dedup_stream(spark, str(tmp_path)).collect()
+        assert sorted(r.order_item_id for r in found) == ids
+
+
 def test_traffic_totals_stream_updates_keys(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-src-")
     traffic = spark.read.schema(schema_of("sku_traffic")).parquet(table_path(sf001, "sku_traffic"))
