@@ -217,3 +217,23 @@ def test_return_risk_scores_each_recent_line_once(spark, tmp_path):
     order_lines(spark, *settled, *recent).write.parquet(f"{tmp_path}/order_lines.parquet")
     scores = {r.order_item_id: r.return_probability for r in models.return_risk_model(spark, str(tmp_path)).collect()}
     assert set(scores) == {1000, 1001} and scores[1000] > 0.5 > scores[1001]
+
+
+def test_category_mix_follows_months_over_a_new_year(spark, tmp_path):
+    def sold(item, category, year, month, gmv):
+        day = datetime(year, month, 15, tzinfo=UTC)
+        return {"order_item_id": item, "ds": "20260131", "category1": category, "fulfillment_create_date": day, "gmv": gmv}
+
+    lines = [sold(1, "Home", 2025, 12, 100), sold(2, "Toys", 2025, 12, 100), sold(3, "Home", 2026, 1, 300), sold(4, "Toys", 2026, 1, 100)]
+    order_lines(spark, *lines).write.parquet(f"{tmp_path}/order_lines.parquet")
+    spark.conf.set("marketlens.run_day", "2026-02-01")
+    try:
+        rows = targets.category_mix_month_over_month(spark, str(tmp_path)).where("category1 = 'Home'").collect()
+    finally:
+        spark.conf.unset("marketlens.run_day")
+    assert {r.month: (r.gmv, r.share, r.change) for r in rows} == {
+        "Oct": (0, None, None),
+        "Nov": (0, None, None),
+        "Dec": (100, 0.5, None),
+        "Jan": (300, 0.75, 0.25),
+    }
