@@ -78,9 +78,11 @@ def neighbour_graph(nodes: DataFrame, degree: int = 40, rounds: int = 4, starts:
 
     ``nodes`` are distinct vectors (``id``, ``vector``). The first neighbours
     come from ``starts`` random projections, along which nearby vectors fall
-    into one group. Each round compares all neighbours of a node, in either direction.
+    into one group, and from parts made by chance, so that a vector far from
+    all others has some too. Each round compares all neighbours of a node, in either direction.
     """
-    size = max(1, nodes.count() // (_TOGETHER // 2))
+    count = nodes.count()
+    size = max(1, count // (_TOGETHER // 2))
     first = nodes.select(F.size("vector")).first()
     compare = _best_pairs(degree // 2)
     member = F.struct("id", F.coalesce("least", F.lit(float("-inf")).cast("float")).alias("least"), "vector")
@@ -89,15 +91,16 @@ def neighbour_graph(nodes: DataFrame, degree: int = 40, rounds: int = 4, starts:
         lists = grouped.groupBy("group", "part").agg(F.collect_list(member).alias("members"))
         return lists.select(F.explode(compare("members")).alias("e")).select("e.*")
 
-    edges = None
-    for start in range(starts if first else 0):
+    if not first:
+        return nodes.sparkSession.createDataFrame([], "a bigint, b bigint, score float")
+    by_chance = F.pmod(F.xxhash64("id"), F.lit(-(-count // _TOGETHER))) - count
+    edges = nodes.select("id", "vector", F.lit(None).cast("float").alias("least"), by_chance.alias("group"))
+    # The nodes of a small table are all in one part already.
+    for start in range(starts if count > _TOGETHER else 0):
         signs = np.random.default_rng(start).normal(size=(max(1, int(np.ceil(np.log2(size)))), first[0]))
         planes = [F.aggregate(F.zip_with("vector", F.array(*map(F.lit, map(float, p))), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) > 0 for p in signs]
         cell = sum((F.when(side, 1 << i).otherwise(0) for i, side in enumerate(planes)), F.lit(start << 40))
-        found = nodes.select("id", "vector", F.lit(None).cast("float").alias("least"), cell.alias("group"))
-        edges = found if edges is None else edges.unionByName(found)
-    if edges is None:
-        return nodes.sparkSession.createDataFrame([], "a bigint, b bigint, score float")
+        edges = edges.unionByName(nodes.select("id", "vector", F.lit(None).cast("float").alias("least"), cell.alias("group")))
     # Crowded cells are split by chance, as lists of much-linked nodes are below.
     crowd = edges.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _TOGETHER).alias("parts"))
     split = F.pmod(F.xxhash64("id", "group"), F.col("parts")).alias("part")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.neighbours import nearest_neighbours
+from marketlens.llm.neighbours import nearest_neighbours, neighbour_graph
 
 SCHEMA = "vec_id bigint, embedding array<float>, key string"
 
@@ -38,3 +38,18 @@ def test_few_rows(spark):
     found = nearest_neighbours(few, F.col("vec_id") % 20 == 0, k=5).collect()
     assert sorted((r.query, r.rank, r.key) for r in found) == [(0, 1, 20), (0, 2, 1), (20, 1, 0), (20, 2, 1)]
     assert nearest_neighbours(few.limit(0), F.col("vec_id") % 20 == 0, k=5).count() == 0
+
+
+def test_opposite_vectors_find_each_other(spark):
+    two = spark.createDataFrame([(0, [1.0, 2.0], ""), (20, [-1.0, -2.0], "")], SCHEMA)
+    found = nearest_neighbours(two, F.col("vec_id") % 20 == 0, k=5).collect()
+    assert sorted((r.query, r.rank, r.key) for r in found) == [(0, 1, 20), (20, 1, 0)]
+
+
+def test_vectors_alone_in_their_cells_have_neighbours(spark):
+    rng = np.random.default_rng(3)
+    common = rng.normal(size=(600, 8)) * 0.01 + 1
+    vectors = np.concatenate([common, -common[:1]])
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<float>")
+    linked = {r.a for r in neighbour_graph(nodes, rounds=0).select("a").distinct().collect()}
+    assert linked == set(range(601))
