@@ -21,6 +21,9 @@ from marketlens.workspace import materialize
 #: that very many others link to are split by chance.
 _TOGETHER = 256
 
+#: The graph is done when a round changes no more than this share of its edges.
+_SETTLED = 0.002
+
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     flat = vectors.flatten()
@@ -73,13 +76,14 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 40, rounds: int = 4, starts: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, degree: int = 40, starts: int = 4) -> DataFrame:
     """Rows (``a``, ``b``, ``score``) linking every node to about its ``degree`` nearest.
 
     ``nodes`` are distinct vectors (``id``, ``vector``). The first neighbours
     come from ``starts`` random projections, along which nearby vectors fall
     into one group, and from parts made by chance, so that a vector far from
-    all others has some too. Each round compares all neighbours of a node, in either direction.
+    all others has some too. Each round compares all neighbours of a node, in
+    either direction, until hardly any edge changes.
     """
     count = nodes.count()
     size = max(1, count // (_TOGETHER // 2))
@@ -105,20 +109,25 @@ def neighbour_graph(nodes: DataFrame, degree: int = 40, rounds: int = 4, starts:
     crowd = edges.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _TOGETHER).alias("parts"))
     split = F.pmod(F.xxhash64("id", "group"), F.col("parts")).alias("part")
     graph = materialize(_top(compared(edges.join(crowd, "group").select("*", split)).distinct(), degree))
-    for _ in range(rounds):
+    changed = size = graph.count()
+    while changed > _SETTLED * size:
         both = graph.select(F.col("a").alias("group"), F.col("b").alias("id")).union(graph.select("b", "a")).distinct()
         crowd = both.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _TOGETHER).alias("parts"))
         worst = graph.groupBy("a").agg(F.when(F.count(F.lit(1)) >= degree, F.min("score")).alias("least")).withColumnRenamed("a", "id")
         members = both.join(crowd, "group").select("*", split).join(nodes.join(worst, "id", "left"), "id")
-        graph = materialize(_top(graph.unionByName(compared(members)).dropDuplicates(["a", "b"]), degree))
+        known = graph.withColumn("new", F.lit(False)).unionByName(compared(members).withColumn("new", F.lit(True)))
+        # The greater of two roundings of a score stays, so lists only get better and the rounds end.
+        graph = materialize(_top(known.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new")), degree))
+        changed, size = graph.where("new").count(), graph.count()
+        graph = graph.drop("new")
     return graph
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int, width: int = 60, hops: int = 3) -> DataFrame:
+def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int, width: int = 60) -> DataFrame:
     """Rows (``a``, ``b``, ``score``): the ``k`` nearest nodes found for each query node ``a``.
 
     The search starts at a query's own neighbours. Each hop goes on from the
-    ``width`` best that it hasn't gone on from yet.
+    ``width`` best that it hasn't gone on from yet, until none of the best finds is left.
     """
     score = F.arrow_udf(_products, "double").asNondeterministic()
     own = nodes.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("a"), F.col("vector").alias("query"))
@@ -129,7 +138,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int,
         return vectors.select("a", "b", score("query", "vector").alias("score"), F.lit(False).alias("used"))
 
     found = materialize(scored(graph.join(queries.select(F.col("id").alias("a")), "a", "left_semi").select("a", "b")))
-    for _ in range(hops):
+    while not found.where("not used").isEmpty():
         best = _top(found.where("not used"), width).select("a", "b").withColumn("now", F.lit(True))
         more = best.join(links, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
         more = more.join(found.select("a", "b"), ["a", "b"], "left_anti")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.neighbours import nearest_neighbours, neighbour_graph
+from marketlens.llm.neighbours import nearest_neighbours, neighbour_graph, search_graph
 
 SCHEMA = "vec_id bigint, embedding array<float>, key string"
 
@@ -51,5 +51,11 @@ def test_vectors_alone_in_their_cells_have_neighbours(spark):
     common = rng.normal(size=(600, 8)) * 0.01 + 1
     vectors = np.concatenate([common, -common[:1]])
     nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<float>")
-    linked = {r.a for r in neighbour_graph(nodes, rounds=0).select("a").distinct().collect()}
+    linked = {r.a for r in neighbour_graph(nodes).select("a").distinct().collect()}
     assert linked == set(range(601))
+
+
+def test_search_follows_a_long_chain(spark):
+    nodes = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "id bigint, vector array<float>")
+    chain = spark.createDataFrame([(i, i + 1) for i in range(8)], "a bigint, b bigint")
+    assert search_graph(chain, nodes, nodes.where("id = 1"), k=1).first().b == 8
