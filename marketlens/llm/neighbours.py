@@ -76,6 +76,21 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
 
 
+def _neighbour_lists(graph: DataFrame, degree: int, turn: int) -> DataFrame:
+    """Rows (``group``, ``part``, ``id``): the neighbours of each node, in either direction.
+
+    If very many others link to a node, they are split by chance, differently
+    in each ``turn``. Its own neighbours are in every part, as they are likely near to all.
+    """
+    own = graph.select(F.col("a").alias("group"), F.col("b").alias("id"), F.lit(True).alias("own"))
+    both = own.union(graph.select("b", "a", F.lit(False))).groupBy("group", "id").agg(F.max("own").alias("own"))
+    room = max(_TOGETHER - degree, _TOGETHER // 2)
+    crowd = both.groupBy("group").agg(F.greatest(F.lit(1), F.ceil(F.count_if(~F.col("own")) / room)).alias("parts"))
+    one = F.array(F.pmod(F.xxhash64("id", "group", F.lit(turn)), F.col("parts")))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+    return both.join(crowd, "group").select("group", F.explode(F.when(F.col("own"), every).otherwise(one)).alias("part"), "id")
+
+
 def neighbour_graph(nodes: DataFrame, degree: int = 40, starts: int = 4) -> DataFrame:
     """Rows (``a``, ``b``, ``score``) linking every node to about its ``degree`` nearest.
 
@@ -105,21 +120,19 @@ def neighbour_graph(nodes: DataFrame, degree: int = 40, starts: int = 4) -> Data
         planes = [F.aggregate(F.zip_with("vector", F.array(*map(F.lit, map(float, p))), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) > 0 for p in signs]
         cell = sum((F.when(side, 1 << i).otherwise(0) for i, side in enumerate(planes)), F.lit(start << 40))
         edges = edges.unionByName(nodes.select("id", "vector", F.lit(None).cast("float").alias("least"), cell.alias("group")))
-    # Crowded cells are split by chance, as lists of much-linked nodes are below.
+    # Crowded cells are split by chance.
     crowd = edges.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _TOGETHER).alias("parts"))
     split = F.pmod(F.xxhash64("id", "group"), F.col("parts")).alias("part")
     graph = materialize(_top(compared(edges.join(crowd, "group").select("*", split)).distinct(), degree))
-    changed = size = graph.count()
+    changed, turn = (size := graph.count()), 0
     while changed > _SETTLED * size:
-        both = graph.select(F.col("a").alias("group"), F.col("b").alias("id")).union(graph.select("b", "a")).distinct()
-        crowd = both.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / _TOGETHER).alias("parts"))
         worst = graph.groupBy("a").agg(F.when(F.count(F.lit(1)) >= degree, F.min("score")).alias("least")).withColumnRenamed("a", "id")
-        members = both.join(crowd, "group").select("*", split).join(nodes.join(worst, "id", "left"), "id")
+        members = _neighbour_lists(graph, degree, turn).join(nodes.join(worst, "id", "left"), "id")
         known = graph.withColumn("new", F.lit(False)).unionByName(compared(members).withColumn("new", F.lit(True)))
         # The greater of two roundings of a score stays, so lists only get better and the rounds end.
         graph = materialize(_top(known.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new")), degree))
         changed, size = graph.where("new").count(), graph.count()
-        graph = graph.drop("new")
+        graph, turn = graph.drop("new"), turn + 1
     return graph
 
 

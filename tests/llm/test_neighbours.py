@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.neighbours import nearest_neighbours, neighbour_graph, search_graph
+from marketlens.llm.neighbours import _neighbour_lists, nearest_neighbours, neighbour_graph, search_graph
 
 SCHEMA = "vec_id bigint, embedding array<float>, key string"
 
@@ -59,3 +59,16 @@ def test_search_follows_a_long_chain(spark):
     nodes = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "id bigint, vector array<float>")
     chain = spark.createDataFrame([(i, i + 1) for i in range(8)], "a bigint, b bigint")
     assert search_graph(chain, nodes, nodes.where("id = 1"), k=1).first().b == 8
+
+
+def test_own_neighbours_are_in_every_part_of_a_long_list(spark):
+    graph = spark.createDataFrame([(0, i) for i in (1, 2, 3)] + [(i, 0) for i in range(3, 700)], "a bigint, b bigint")
+    turns = []
+    for turn in range(2):
+        parts = {}
+        for r in _neighbour_lists(graph, 40, turn).where("group = 0").collect():
+            parts.setdefault(r.part, set()).add(r.id)
+        assert len(parts) > 1 and all({1, 2, 3} <= part for part in parts.values())
+        assert set.union(*parts.values()) == set(range(1, 700))
+        turns.append(parts)
+    assert turns[0] != turns[1]
