@@ -8,10 +8,23 @@ SQL operation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host of a URL, without user and port. The rest of the URL may hold any characters.
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*?)\s*(?:[:/?#]|$)"
+
+
+def _plain(host: Column) -> Column:
+    return F.rtrim(F.lower(host), F.lit("."))
+
+
+def url_host(url: Column) -> Column:
+    """The host of each URL in lower case, null if it has none."""
+    return F.nullif(_plain(F.regexp_extract(url, _HOST, 1)), F.lit(""))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Rows (``listed``, ``action``, ``valid_from``, ``valid_to``) from dated entries.
 
@@ -21,7 +34,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     last interval is open. Entries without host, action or time are void.
     """
     strict = F.when(F.col("action") == "block", 2).when(F.col("action") == "allow", 1).when(F.col("action") == "remove", 0)
-    known = entries.select(F.lower("host").alias("listed"), strict.alias("strict"), F.col("since").alias("valid_from"))
+    known = entries.select(_plain(F.col("host")).alias("listed"), strict.alias("strict"), F.col("since").alias("valid_from"))
     # Repeated and outdone entries are dropped before hosts meet in one window.
     latest = known.where("strict is not null and listed is not null and valid_from is not null").groupBy("listed", "valid_from").agg(F.max("strict").alias("strict"))
     until = F.lead("valid_from").over(Window.partitionBy("listed").orderBy("valid_from"))
@@ -38,9 +51,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     verdict is ``allow`` and ``listed`` null; so it is for captures without a
     fetch time or a URL with a host. Each row of repeated captures is returned.
     """
-    host = F.rtrim(F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))), F.lit("."))
     own = [c for c in captures.columns if c not in ("host", "verdict", "listed")]
-    located = captures.withColumn("_host", host).withColumn("_at", F.col(fetched_at)).select(*own, "_host", "_at")
+    located = captures.withColumn("_host", url_host(F.col(url))).withColumn("_at", F.col(fetched_at)).select(*own, "_host", "_at")
 
     # Captures of one host and time share a verdict, so each is looked up once.
     looks = located.where("_host is not null and _at is not null").select("_host", "_at").distinct()

@@ -43,3 +43,21 @@ def test_empty_list(spark):
     entries = spark.createDataFrame([], "host string, action string, since timestamp")
     assert judge_captures(captures, entries).first().verdict == "allow"
     assert judge_captures(captures.limit(0), entries).count() == 0
+
+
+def test_hosts_of_urls_with_odd_characters(spark):
+    # The user and password are made up for the test, as the hosts are.
+    hosts = {
+        "http://bad.example.com/a b|c": "bad.example.com",
+        "http://my_shop.example.com/": "my_shop.example.com",
+        "HTTPS://user:word@Example.com.:8080?q=//x.org/@y": "example.com",
+        "http://example.com": "example.com",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "http:///path": None,
+        "mailto:a@example.com": None,
+    }
+    captures = spark.createDataFrame([(u,) for u in hosts], "url string").selectExpr("url", "timestamp'2024-01-02' as fetched_at")
+    entries = spark.sql("select 'Example.com.' as host, 'block' as action, timestamp'2024-01-01' as since")
+    for r in judge_captures(captures, entries).collect():
+        assert r.host == hosts[r.url]
+        assert r.verdict == ("block" if "example.com" in (r.host or "") else "allow")
