@@ -7,7 +7,7 @@ are masked, and the texts are cut into vocabulary pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import mark_contamination
@@ -27,9 +27,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each group of similar ones."""
-    others = group_similar(docs).where("doc_id <> component").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of similar ones, that with the least id; those without an id come last.
+
+    Rows that repeat an id count as similar, whatever their texts.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id"))
+    unnamed = materialize(docs.where("doc_id is null").withColumn("_key", F.monotonically_increasing_id()))
+    if not unnamed.isEmpty():
+        # Their keys come after every id, which takes a wider type.
+        wide = F.col("_key").cast("decimal(20,0)")
+        keyed = keyed.withColumn("_key", wide).unionByName(unnamed.withColumn("_key", (wide + F.lit(2**63 - 1) + 1).cast("decimal(20,0)")))
+    others = group_similar(keyed, key="_key").where("_key <> component").select("_key")
+    copies = Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))
+    left = keyed.join(others, "_key", "left_anti").withColumn("_copy", F.row_number().over(copies))
+    return left.where("_copy = 1").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

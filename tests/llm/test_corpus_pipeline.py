@@ -24,3 +24,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(found) - {203} == set(texts) | {202}
     assert "0123456789abcdef" not in found[202].text and found[202].n_chars == len(found[202].text)
     assert all(r.pieces for r in found.values() if r.text)
+
+
+def test_one_of_similar_with_repeated_and_missing_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d = (sentence(rng, 30) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, d), (None, None), (-5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, a), (3, b), (None, c), (None, d), (None, None), (-5, None)], key=str)
