@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.workspace import work_root
@@ -121,7 +121,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def mark_revisits(records: DataFrame, key: str, least_bytes: int = 0) -> DataFrame:
     """``records`` with ``refers_to``: the least key with an equal payload, null for that record itself.
 
-    Payloads of under ``least_bytes`` are never revisits. Keys must be unique.
+    Payloads of under ``least_bytes`` are never revisits, nor are records without a key. Other keys must be unique.
     """
     digests = records.where(F.col("payload_bytes") >= least_bytes).select(key, "payload_digest")
     first = digests.groupBy("payload_digest").agg(F.min(key).alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -133,25 +133,27 @@ def mark_revisits(records: DataFrame, key: str, least_bytes: int = 0) -> DataFra
 def write_warc(records: DataFrame, key: str, path: str | None = None) -> str:
     """Write ``records`` (of :func:`mark_revisits`) as compressed WARC files, one for each partition.
 
-    Identifiers are made from the record's key, so a second run gives the same ones.
+    Identifiers are made from the record's key, or its content if it has none, so a second run gives the same ones.
     Returns the folder, by default a new one in the shared folder.
     """
     path = path or f"{work_root(records.sparkSession)}/{uuid.uuid4().hex}"
 
-    def record_id(of: str):
-        return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.md5(F.col(of).cast("string")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
+    content = F.concat_ws(" ", "url", "date", F.md5("http"), "payload_digest")
+
+    def record_id(of: Column):
+        return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.md5(of.cast("string")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
     revisit = F.col("refers_to").isNotNull()
     date = F.regexp_replace("date", "^(\\d{4})(\\d{2})(\\d{2})(\\d{2})(\\d{2})(\\d{2}).*$", "$1-$2-$3T$4:$5:$6Z")
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
     headers = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": record_id(key),
+        "WARC-Record-ID": record_id(F.coalesce(F.col(key).cast("string"), content)),
         "WARC-Date": date,
         "WARC-Target-URI": F.col("url"),
         "WARC-IP-Address": F.col("ip"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
-        "WARC-Refers-To": F.when(revisit, record_id("refers_to")),
+        "WARC-Refers-To": F.when(revisit, record_id(F.col("refers_to"))),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"),
         "X-Payload-Bytes": F.col("payload_bytes").cast("string"),
         "X-Record-Key": F.col(key).cast("string"),
@@ -175,7 +177,7 @@ def convert_archives(spark: SparkSession, arc_path: str, key: str = "X-Record-Ke
     ``record_type``, ``refers_to``, ``warc_date``, ``record_id`` and
     ``payload``, which is empty for revisits.
     """
-    number = F.regexp_extract(F.decode("http", "ISO-8859-1"), f"(?i)\\r\\n{key}: *(\\d+)", 1).cast("bigint")
+    number = F.regexp_extract(F.decode("http", "ISO-8859-1"), f"(?i)\\r\\n{key}: *(-?\\d+)", 1).try_cast("bigint")
     records = read_arc(spark, arc_path).withColumn("key", number)
     written = read_warc(spark, write_warc(mark_revisits(records, "key", least_bytes), "key"))
     header = lambda name: F.col("headers")[name]

@@ -34,3 +34,13 @@ def test_both_versions_convert_exactly(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("response", None) if key == least else ("revisit", least))
         assert bytes(r.payload) == (payload if key == least else b"")
         assert (r.url, r.warc_date) == ("http://example.com/a b", "2024-01-02T03:04:05Z")
+
+
+def test_negative_and_missing_keys_are_kept(spark, tmp_path):
+    content = arc(1, [(-3, b"a"), (4, b"b"), (5, b"c"), (6, b"c")])
+    # Headers of the same length without a key.
+    content = content.replace(b"X-Record-Key: 4", b"X-Record-Non: 4").replace(b"X-Record-Key: 6", b"X-Record-Non: 6")
+    (tmp_path / "a.arc").write_bytes(content)
+    found = convert_archives(spark, str(tmp_path)).collect()
+    assert sorted((r.key or 0, bytes(r.payload)) for r in found) == [(-3, b"a"), (0, b"b"), (0, b"c"), (5, b"c")]
+    assert len({r.record_id for r in found} - {None}) == 4
