@@ -21,7 +21,7 @@ def land(df, table_folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "x"))
     os.makedirs(table_folder, exist_ok=True)
     (part,) = glob.glob(os.path.join(staging, "x", "part-*.parquet"))
-    shutil.copy(part, os.path.join(table_folder, f"{name}.parquet"))
+    shutil.copyfile(part, os.path.join(table_folder, f"{name}.parquet"))
 
 
 def _split_hourly(spark, src_dir):
@@ -121,7 +121,7 @@ def test_streams_do_not_depend_on_how_paths_are_written(spark, sf0001, tmp_path)
 def test_replaced_file_and_changed_ratio_start_anew(spark, sf0001, sf001, tmp_path):
     target = table_path(str(tmp_path), "order_lines_hourly")
     for source in (sf0001, sf001):
-        shutil.copy(table_path(source, "order_lines_hourly"), target)
+        shutil.copyfile(table_path(source, "order_lines_hourly"), target)
         ids = spark.read.parquet(target).select("order_item_id").distinct().count()
         assert streams.hourly_lines_dedup_stream(spark, str(tmp_path)).count() == ids
     many = streams.deep_discount_alert_stream(spark, str(tmp_path)).count()
