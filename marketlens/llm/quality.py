@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.blocks import Lockstep, text_blocks
 from marketlens.llm.samples import labelled_sample
+from marketlens.workspace import materialize
 
 _LETTER, _UPPER, _DIGIT, _BLANK, _MARK, _SYMBOL, _BREAK = range(7)
 _OTHER_SYMBOLS = ((0x2000, 0x2BFF), (0x3000, 0x303F), (0xE000, 0xF8FF), (0xFFF0, 0xFFFF))
@@ -212,7 +213,8 @@ def learn_quality(
     any labelled document every text scores one half.
     """
     rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    sample = labelled_sample(rows, "label", "key", documents_per_label)
+    # Written first, so that its small size is known and the texts needn't be shuffled to meet it.
+    sample = materialize(labelled_sample(rows, "label", "key", documents_per_label))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
     texts = texts.where(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) < most_lines)
     found = texts.select("label", "text").mapInPandas(_features_of_documents, "label int, features binary, lengths binary")
