@@ -162,7 +162,8 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, to_set: Column,
     # At least ``apart`` n-grams are in only one of the two sets.
     close = apart * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
     likely = materialize(pairs.join(left, "a").join(right, "b").where(close).select("a", "b", "n_a", "n_b"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Written first, so that a short list needn't be met by shuffling all texts.
+    wanted = materialize(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     whole = materialize(texts.join(wanted, "key", "left_semi").select("key", to_set(F.col("text")).alias("set")))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
