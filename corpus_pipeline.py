@@ -7,7 +7,7 @@ are masked, and the texts are cut into vocabulary pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import mark_contamination
@@ -37,10 +37,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         # Their keys come after every id, which takes a wider type.
         wide = F.col("_key").cast("decimal(20,0)")
         keyed = keyed.withColumn("_key", wide).unionByName(unnamed.withColumn("_key", (wide + F.lit(2**63 - 1) + 1).cast("decimal(20,0)")))
-    others = group_similar(keyed, key="_key").where("_key <> component").select("_key")
-    copies = Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))
-    left = keyed.join(others, "_key", "left_anti").withColumn("_copy", F.row_number().over(copies))
-    return left.where("_copy = 1").select(*docs.columns)
+    # Both lists are written first: if they are short, the texts aren't shuffled to meet them.
+    others = materialize(group_similar(keyed, key="_key").where("_key <> component").select("_key").distinct())
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    left = keyed.join(others, "_key", "left_anti")
+    if repeated.isEmpty():
+        return left.select(*docs.columns)
+    copies = left.join(repeated, "_key", "left_semi").groupBy("_key")
+    one = copies.agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")).select("row.*")
+    return left.join(repeated, "_key", "left_anti").select(*docs.columns).unionByName(one)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
