@@ -12,6 +12,8 @@ Everything here is a Spark SQL expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,23 +40,55 @@ _BASE16, _BASE32, _BASE64 = _DIGITS + "ABCDEF", _UPPER + "234567", _UPPER + _UPP
 _NO_SPANS = "array<struct<start: int, end: int, word: string>>"
 
 
+#: Lists are added to one element at a time only within chunks of this size,
+#: so the time for a text grows in proportion to its matches.
+_CHUNK = 128
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _totals_before(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, those before it added up by ``add`` (0 for the first)."""
+
+    def follow(done: Column, number: Column) -> Column:
+        totals = F.concat(done["totals"], F.array(done["now"]))
+        return F.struct(add(done["now"], number).alias("now"), totals.alias("totals"))
+
+    def scan(some: Column, before: Column) -> Column:
+        nothing = F.struct(before.alias("now"), F.array().cast("array<int>").alias("totals"))
+        return F.aggregate(some, nothing, follow, lambda done: done["totals"])
+
+    def place(chunks: Column) -> Column:
+        sums = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), add))
+        return F.flatten(F.zip_with(chunks, scan(sums, F.lit(0)), scan))
+
+    def cut(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(_CHUNK))
+        return _let(F.transform(firsts, lambda first: F.slice(every, first, _CHUNK)), place)
+
+    return _let(numbers, cut)
+
+
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """Start, end and the group's text of each match of a pattern, in order; positions count code points."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     words = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     # The texts between the matches and the matches themselves add up to the positions.
-    parts = F.arrays_zip(F.split(text, pattern, -1), whole, words)
+    # The part after the last match has no match of its own.
+    parts = F.filter(F.arrays_zip(F.split(text, pattern, -1), whole, words), lambda p: p["1"].isNotNull())
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["0"])
-        end = start + F.length(part["1"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["2"].alias("word"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(part: Column, before: Column) -> Column:
+        start = before + F.length(part["0"])
+        return F.struct(start.alias("start"), (start + F.length(part["1"])).alias("end"), part["2"].alias("word"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_NO_SPANS).alias("spans"))
-    # The part after the last match has no match of its own.
-    found = F.aggregate(F.filter(parts, lambda p: p["1"].isNotNull()), nothing, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_NO_SPANS))
+    def locate(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["0"]) + F.length(p["1"]))
+        return F.zip_with(parts, _totals_before(lengths, lambda a, b: a + b), span)
+
+    return F.when(text.rlike(pattern), _let(parts, locate)).otherwise(F.array().cast(_NO_SPANS))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -177,16 +211,16 @@ def _span(found: Column, rank: int) -> Column:
 
 def mask_secrets(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with every span of ``secrets`` (overlapping ones as one) replaced by ``mask``."""
+    # With four bytes for every character, any part of the text is found at once.
+    wide = F.encode(text, "UTF-32")
 
-    def add(done: Column, s: Column) -> Column:
-        apart = s["start"] >= done["at"]
-        before = F.array(text.substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mask))
-        parts = F.when(apart, F.concat(done["parts"], before)).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+    def part(codes: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(codes, start * 4 + 1, (end - start) * 4), "UTF-32")
 
-    def close(done: Column) -> Column:
-        rest = text.substr(done["at"] + 1, F.length(text))
-        return F.array_join(F.concat(done["parts"], F.array(rest)), "")
+    def replace(codes: Column, spans: Column) -> Column:
+        masked_to = _totals_before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        kept = F.zip_with(spans, masked_to, lambda s, to: F.when(s["start"] >= to, F.concat(part(codes, to, s["start"]), F.lit(mask))))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(kept, ""), part(codes, last, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, add, close)).otherwise(text)
+    return F.when(F.size(secrets) > 0, _let(wide, lambda codes: replace(codes, secrets))).otherwise(text)
