@@ -127,18 +127,18 @@ class LanguageModel:
     def best_path(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The language of every word that gives the highest total less the switch penalties."""
         walk = Lockstep(lengths)
-        came = np.zeros(scores.shape, np.int8)
-        own = np.arange(scores.shape[1], dtype=np.int8)
+        came = np.zeros(scores.shape, np.int16)
+        own = np.arange(scores.shape[1], dtype=np.int16)
         total = np.zeros((len(lengths), scores.shape[1]), np.float32)
         for t in range(walk.steps):
             at = walk.at(t)
             now = total[: len(at)]
             best = now.argmax(axis=1)
             top = now[np.arange(len(at)), best][:, None] - (self.switch_penalty if t else 0)
-            came[at] = np.where(now >= top, own, best[:, None].astype(np.int8))
+            came[at] = np.where(now >= top, own, best[:, None].astype(np.int16))
             total[: len(at)] = np.maximum(now, top) + scores[at]
-        path = np.zeros(len(scores), np.int8)
-        state = total.argmax(axis=1).astype(np.int8)
+        path = np.zeros(len(scores), np.int16)
+        state = total.argmax(axis=1).astype(np.int16)
         for t in reversed(range(walk.steps)):
             at = walk.at(t)
             path[at] = state[: len(at)]

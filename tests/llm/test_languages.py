@@ -1,6 +1,7 @@
 """Language labels on sentences made up for the tests."""
 
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -52,3 +53,15 @@ def test_best_path_equals_brute_force():
 def test_no_labelled_text(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     assert identify_languages(docs, learn_languages(docs)).first().lang_pred == "und"
+
+
+def test_several_hundred_languages(spark):
+    rng = random.Random(3)
+    rows = []
+    for k in range(300):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(4)]
+        rows += [(10 * k + i, " ".join("".join(rng.choices(syllables, k=2)) for _ in range(20)), f"x{k:03}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = identify_languages(docs, learn_languages(docs)).select("lang", "lang_pred").collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 0.99 * len(found)
+    assert {r.lang_pred for r in found if r.lang >= "x290"} >= {f"x{k}" for k in range(290, 300)}
