@@ -14,6 +14,7 @@ from marketlens.llm.decontamination import mark_contamination
 from marketlens.llm.languages import identify_languages, learn_languages
 from marketlens.llm.near_duplicates import group_similar
 from marketlens.llm.neighbours import nearest_neighbours
+from marketlens.llm.periodic_runs import collapse_runs
 from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.secrets import PATTERNS, find_secrets
@@ -105,3 +106,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     found = nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest, and digests of all and of the text without repeats."""
+    found = collapse_runs(docs.select("doc_id", "text"), keep=lambda collapsed: F.sha2(collapsed, 256))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"]))
+    longest = found.withColumn("longest", F.array_min(ranked)).withColumn("length", -F.col("longest.shorter"))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "length",
+        "longest.period",
+        F.floor(1000 * F.col("length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.col("collapsed").alias("collapsed_sha256"),
+    )
