@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.chats import format_chats
 from marketlens.llm.decontamination import mark_contamination
+from marketlens.llm.fill_in_middle import fill_in_middle
+from marketlens.llm.host_rules import RULES, measure_texts, reject_hosts
 from marketlens.llm.languages import identify_languages, learn_languages
 from marketlens.llm.near_duplicates import group_similar
 from marketlens.llm.neighbours import nearest_neighbours
@@ -18,6 +20,7 @@ from marketlens.llm.periodic_runs import collapse_runs
 from marketlens.llm.pieces import PieceTable, decode_pieces, sample_pieces
 from marketlens.llm.quality import learn_quality, score_quality
 from marketlens.llm.secrets import PATTERNS, find_secrets
+from marketlens.workspace import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,3 +127,19 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
         F.col("collapsed").alias("collapsed_sha256"),
     )
+
+
+def documents_by_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether it is kept: by its own words, then by its host's failures."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    measured = materialize(measure_texts(docs).drop("text"))
+    failed = F.expr(RULES["few_words"]) | F.expr(RULES["repeated_words"])
+    judged = reject_hosts(measured).withColumn("base_failed", failed)
+    kept = ~F.col("base_failed") & ~F.col("host_rejected")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, "base_failed", kept.alias("kept"), "host_rejected")
+
+
+def documents_with_middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged to fill in its middle, and of the text rebuilt from that."""
+    return fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"), with_text=False)
