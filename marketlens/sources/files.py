@@ -8,9 +8,10 @@ write is a distributed Spark write: nothing passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Timestamps in exported CSV keep microseconds and the UTC offset, so a
@@ -95,3 +96,25 @@ def multi_section_sink(
             frame.write.mode("overwrite").format(fmt).save(path)
         paths[section] = path
     return paths
+
+
+def grouped_report_sink(df: DataFrame, root: str, name: str, as_of: date, group: str) -> str:
+    """Write a dated report with one folder for each value of ``group``, and return the folder of them all.
+
+    Every run writes an edition of its own, which becomes the report only
+    once it is complete. So a rerun replaces the whole report, also groups
+    that it no longer has, and a failed one leaves the report as it was.
+    A group with many rows is written by several tasks.
+    """
+    base = dated_report_path(root, name, as_of)
+    edition = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    df.hint("rebalance", group).write.partitionBy(group).parquet(f"{base}/editions/{edition}")
+    df.sparkSession.range(1).select(F.lit(edition).alias("edition")).write.mode("append").parquet(f"{base}/complete")
+    return f"{base}/editions/{edition}"
+
+
+def grouped_report_path(spark: SparkSession, root: str, name: str, as_of: date) -> str:
+    """Folder of the groups of the latest complete edition of a report."""
+    base = dated_report_path(root, name, as_of)
+    latest = spark.read.schema("edition STRING").parquet(f"{base}/complete").agg(F.max("edition")).first()[0]
+    return f"{base}/editions/{latest}"

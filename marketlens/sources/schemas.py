@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables.
+"""Declared schemas of the input tables.
 
 Tables are always read with these schemas rather than inferred ones: the
 day key ``ds`` must stay text (partition discovery would turn it into an
@@ -59,12 +59,34 @@ CAMPAIGN_SKUS = _ddl(
     """
 )
 
+ORDER_LINES_ARCHIVE = _ddl(
+    """
+    order_item_id BIGINT, sales_order_id BIGINT, sku STRING, category1 STRING, category2 STRING,
+    category3 STRING, payment_method STRING, fulfillment_create_date TIMESTAMP, is_fulfilled INT, b2b INT,
+    net_order DECIMAL(10,4), net_item BIGINT, nmv DECIMAL(18,5), gmv DECIMAL(18,5),
+    exchange_rate_current DECIMAL(10,6)
+    """
+)
+
+ORDER_LINES_OUTLET = _ddl(
+    """
+    order_item_id BIGINT, sales_order_id BIGINT, ds STRING, sku STRING, product_id BIGINT, product_name STRING,
+    category1 STRING, category2 STRING, category3 STRING, category4 STRING, business_type STRING,
+    payment_method STRING, order_create_date TIMESTAMP, fulfillment_create_date TIMESTAMP, is_fulfilled INT,
+    b2b INT, voucher_discount_amount DECIMAL(18,5), cart_rule_discount_amount DECIMAL(18,5),
+    net_order DECIMAL(10,4), net_item BIGINT, nmv DECIMAL(18,5), gmv DECIMAL(18,5),
+    exchange_rate_current DECIMAL(10,6)
+    """
+)
+
 TABLE_SCHEMAS: dict[str, str] = {
     "order_lines": ORDER_LINES,
     "order_lines_hourly": ORDER_LINES_HOURLY,
     "sku_traffic": SKU_TRAFFIC,
     "sku_catalog": SKU_CATALOG,
     "campaign_skus": CAMPAIGN_SKUS,
+    "order_lines_archive": ORDER_LINES_ARCHIVE,
+    "order_lines_outlet": ORDER_LINES_OUTLET,
 }
 
 # The seven promotion and discount amounts of an order line, in the order

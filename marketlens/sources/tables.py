@@ -22,7 +22,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the five tables with its declared schema."""
+    """Read one of the tables with its declared schema."""
     return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
