@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import retype_columns, scrub_cells
 from marketlens.jobs.common import publish, settings_for, snapshot, table
+from marketlens.operators.filters import day_range
 from marketlens.operators.sampling import sample_per_group
 from marketlens.plans import alert as plan
+from marketlens.sources.files import grouped_report_sink
+from marketlens.workspace import report_root
 
 
 def _alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +87,26 @@ def sampled_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_per_group(history, ["shop_account_name"], k=s.audit_sample_size, seed=s.run_day.toordinal()).withColumn(
         "sample_rank", F.col("sample_rank").cast("int")
     )
+
+
+def mispriced_lines_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's consumer lines offered far below the SKU's usual unit price: likely pricing errors."""
+    s = settings_for(spark)
+    consumer = F.col("b2b") == 0
+    today = table(spark, data_dir, "order_lines_hourly").where(consumer & day_range("order_create_date", s.run_day, s.run_day))
+    recent = snapshot(spark, data_dir, s).where(consumer & day_range("order_create_date", s.recent_start, s.snapshot_day))
+    return plan.mispriced_lines(today, recent, s.alert_max_ratio)
+
+
+def shop_alert_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's alert rows with each shop's alert rate of the last 30 days, for sending to the sellers.
+
+    Published as the dated report ``ShopAlertDigest`` with a folder for each
+    shop, named ``shop=-<name>``, or ``shop=none`` for rows without one.
+    """
+    s = settings_for(spark)
+    rates = plan.shop_alert_rate(snapshot(spark, data_dir, s), s.recent_start, s.snapshot_day, s)
+    rows = plan.shop_digest(_alert(spark, data_dir), rates, s.run_day)
+    folder = F.coalesce(F.concat(F.lit("-"), "shop_account_name"), F.lit("none"))
+    path = grouped_report_sink(rows.withColumn("shop", folder), report_root(spark), "ShopAlertDigest", s.run_day, "shop")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -182,3 +182,12 @@ def campaign_invites_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("score").alias("best_score"),
         )
     )
+
+
+def campaign_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that the stock of each approved mega-campaign SKU lasts at its sales pace of 60 days."""
+    s = settings_for(spark)
+    entries = campaign_entries(table(spark, data_dir, "campaign_skus"), s.master_campaign_id, s.approved_status)
+    consumer = (F.col("is_fulfilled") == 1) & (F.col("b2b") == 0)
+    lines = snapshot(spark, data_dir, s).where(consumer & day_range("fulfillment_create_date", s.sales_start, s.snapshot_day))
+    return plan.stock_cover(entries, table(spark, data_dir, "sku_catalog"), lines, s)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import alerts, models, monitoring, ranking, sales, streams, targets
+from marketlens.jobs import alerts, history, models, monitoring, ranking, sales, streams, targets
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -28,6 +28,8 @@ _register(
         "alert_export_scrubbed",
         "scrubbed_alert_retyped",
         "sampled_alert_audit",
+        "mispriced_lines_alert",
+        "shop_alert_daily_digest",
     ],
 )
 _register(
@@ -45,6 +47,7 @@ _register(
         "category_mix_month_over_month",
         "b2b_share_by_category1",
         "distinct_orders_by_category_month_approx",
+        "category_targets_growth",
     ],
 )
 _register(
@@ -65,6 +68,7 @@ _register(
         "unsellable_top_sellers",
         "viewed_not_sold",
         "campaign_invites_by_shop",
+        "campaign_stock_cover",
     ],
 )
 _register(
@@ -84,6 +88,8 @@ _register(
         "paid_ratio_quantiles_by_category1",
         "distinct_viewed_skus_per_day_approx",
         "top_viewed_skus_approx",
+        "shop_service_scorecard",
+        "products_bought_together",
     ],
 )
 _register(
@@ -97,6 +103,13 @@ _register(
         "skip_leading_row",
     ],
 )
+_register(
+    history,
+    [
+        "order_line_versions",
+        "category_sales_restated",
+    ],
+)
 _register(
     streams,
     [

@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.jobs.common import settings_for, snapshot, table
+from marketlens.operators.filters import day_range
+from marketlens.plans import bundles
 from marketlens.plans import ranking
 from marketlens.plans import sales_reports as plan
 
@@ -89,3 +92,14 @@ def top_viewed_skus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most viewed SKUs of the trailing week."""
     views = ranking.trailing_views(table(spark, data_dir, "sku_traffic"), settings_for(spark))
     return plan.top_viewed_skus(views, 100)
+
+
+def shop_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines fulfilled, hours to fulfilment and share returned per shop, over 120 order days."""
+    s = settings_for(spark)
+    return plan.service_scorecard(_snap(spark, data_dir).where(day_range("order_create_date", s.target_start, s.snapshot_day)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of SKUs that consumers buy in the same order, and how much more often than chance."""
+    return bundles.bought_together(_snap(spark, data_dir).where((F.col("is_fulfilled") == 1) & (F.col("b2b") == 0)))

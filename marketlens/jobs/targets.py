@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.jobs.common import publish_sections, settings_for, snapshot
+from marketlens.jobs.common import publish_sections, settings_for, snapshot, table
 from marketlens.functions.dates import MONTH_NAMES, month_key
 from marketlens.functions.money import convert_currency, safe_ratio
 from marketlens.operators.filters import day_range
@@ -142,3 +142,17 @@ def distinct_orders_by_category_month_approx(spark: SparkSession, data_dir: str)
     return lines.groupBy("category1", month_key("fulfillment_create_date").alias("month")).agg(
         F.approx_count_distinct("sales_order_id", rsd=0.01).cast("bigint").alias("orders_approx")
     )
+
+
+def category_targets_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target sheet at all category depths with each month's change against the year before.
+
+    Published as sections cat1, cat2 and cat3 of the dated report ``TargetGrowth``.
+    """
+    s = settings_for(spark)
+    first, last = (plan.same_day_last_year(day) for day in plan.target_window(s.run_day, s.target_days))
+    before = plan.target_lines_between(table(spark, data_dir, "order_lines_archive"), first, last, s)
+    sheet = materialize(plan.growth_sheet(_cms(spark, data_dir, s), plan.category_month_totals(before), _months(s)))
+    depths = {f"cat{d}": sheet.where(F.col("depth") == d).drop("depth", *plan.CATEGORY_PATH[d:]) for d in (1, 2, 3)}
+    publish_sections(spark, depths, "TargetGrowth", s.run_day)
+    return sheet

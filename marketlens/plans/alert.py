@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_day
 from marketlens.operators.filters import day_range, not_in_col, not_prefix_col, ratio_below_col
+from marketlens.operators.ranks import values_at_ranks
 from marketlens.settings import RunSettings
 
 # The alert's columns, in report order.
@@ -137,3 +139,45 @@ def voucher_alert_share(lines: DataFrame, settings: RunSettings | None = None) -
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(deep, F.lit(1))).alias("deep"))
         .withColumn("share", F.col("deep").cast("double") / F.col("lines").cast("double"))
     )
+
+
+def usual_prices(lines: DataFrame) -> DataFrame:
+    """Median unit price per SKU, as the sum of its two middle prices (``two_prices``).
+
+    Each line counts once, however often it is stored. Prices of 0 or less
+    and missing ones don't count.
+    """
+    priced = lines.where(F.col("unit_price") > 0).select("order_item_id", "sku", "unit_price").dropDuplicates(["order_item_id"])
+    # Prices have five decimal places.
+    units = priced.select("sku", (F.col("unit_price") * 100_000).cast("bigint").alias("units"))
+    middle = {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1}
+    found = values_at_ranks(units, ["sku"], "units", middle)
+    both = F.col("lower").cast("decimal(20,0)") + F.col("upper").cast("decimal(20,0)")
+    return found.select("sku", (both * F.lit(Decimal("0.00001"))).alias("two_prices"))
+
+
+def mispriced_lines(today: DataFrame, recent: DataFrame, max_ratio: float) -> DataFrame:
+    """Lines whose unit price is under ``max_ratio`` of the SKU's usual one, each line once.
+
+    ``recent`` are the consumer lines that tell the usual prices; only SKUs
+    of today's lines are looked up. The limit is compared exactly.
+    """
+    lines = today.where(F.col("unit_price").isNotNull()).select(
+        "order_item_id", "sales_order_id", "sku", "product_name", "shop_account_name", "order_create_date", "unit_price"
+    )
+    lines = lines.dropDuplicates(["order_item_id"])
+    usual = usual_prices(recent.join(today.select("sku").distinct(), "sku", "left_semi"))
+    low = 2 * F.col("unit_price") < F.lit(Decimal(str(max_ratio))) * F.col("two_prices")
+    found = lines.join(usual, "sku").where(low).withColumn("usual_price", F.col("two_prices").cast("double") / 2)
+    return found.select(*lines.columns, "usual_price", (F.col("unit_price").cast("double") / F.col("usual_price")).alias("ratio"))
+
+
+def shop_digest(alert: DataFrame, rates: DataFrame, run_day: date) -> DataFrame:
+    """The alert's rows beside their shop's usual alert rate (:func:`shop_alert_rate`).
+
+    A shop without lines of late has no rate; rows without a shop are a shop of their own.
+    """
+    rates = rates.select(F.col("shop_account_name").alias("_shop"), F.col("rate").alias("alert_rate_30d"))
+    found = alert.join(rates, F.col("shop_account_name").eqNullSafe(F.col("_shop")), "left")
+    others = [c for c in ALERT_COLUMNS if c != "shop_account_name"]
+    return found.select(F.lit(run_day).alias("run_day"), "shop_account_name", "alert_rate_30d", *others)

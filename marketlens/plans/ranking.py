@@ -162,3 +162,19 @@ def top_per_group(ranked: DataFrame, by: str = "category1", k: int = 10) -> Data
 def not_in_campaign(ranked: DataFrame, min_score: float = 0.0) -> DataFrame:
     """Well-scoring ranked rows without a campaign entry."""
     return ranked.where((F.col("child_campaign_name") == NOT_IN_CAMPAIGN) & (F.col("score") > min_score))
+
+
+def stock_cover(entries: DataFrame, catalog: DataFrame, lines: DataFrame, settings: RunSettings) -> DataFrame:
+    """Days that the stock of each SKU in ``entries`` lasts at its pace of sales.
+
+    The stock is that of the SKU's best sellable listing, 0 if it has none.
+    Copies of a line count once. Without net sales there is no pace.
+    """
+    sellable = catalog.where((F.col("is_visible") == 1) & (F.col("is_purchasable") == 1) & (F.col("stock_available") > 0))
+    stock = sellable.groupBy("sku").agg(F.max("stock_available").cast("bigint").alias("stock"))
+    sold = lines.select("order_item_id", "sku", "net_item").dropDuplicates(["order_item_id"])
+    items = sold.groupBy("sku").agg(F.sum("net_item").alias("items"))
+    found = entries.select("sku").where("sku is not null").distinct().join(stock, "sku", "left").join(items, "sku", "left")
+    found = found.select("sku", F.coalesce("stock", F.lit(0)).alias("stock"), F.coalesce("items", F.lit(0)).alias(f"items_{settings.sales_days}d"))
+    pace = F.col(f"items_{settings.sales_days}d") / settings.sales_days
+    return found.withColumn("days_left", F.when(pace > 0, F.col("stock") / pace))

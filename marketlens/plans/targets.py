@@ -44,8 +44,12 @@ def target_window(as_of: date, days: int) -> tuple[date, date]:
 def target_lines(snapshot: DataFrame, as_of: date, settings: RunSettings | None = None) -> DataFrame:
     """Fulfilled lines of the window with a payment method and a real top category."""
     s = settings or RunSettings(run_day=as_of)
-    first, last = target_window(as_of, s.target_days)
-    return snapshot.where(
+    return target_lines_between(snapshot, *target_window(as_of, s.target_days), s)
+
+
+def target_lines_between(lines: DataFrame, first: date, last: date, s: RunSettings) -> DataFrame:
+    """As :func:`target_lines`, for any span of fulfilment days."""
+    return lines.where(
         day_range("fulfillment_create_date", first, last)
         & F.col("payment_method").isNotNull()
         & F.col("category1").isNotNull()
@@ -230,3 +234,44 @@ def category_rollup(lines: DataFrame, levels: Sequence[str] = CATEGORY_PATH) ->
         F.col("nmv").cast("double").alias("nmv"),
         F.col("gmv").cast("double").alias("gmv"),
     )
+
+
+# Measures of the growth sheet, in column order.
+GROWTH_METRICS = ("gmv", "nmv", "net_items", "orders")
+
+
+def same_day_last_year(day: date) -> date:
+    """The calendar day a year before; the day before 1 March for 29 February."""
+    try:
+        return day.replace(year=day.year - 1)
+    except ValueError:
+        return date(day.year - 1, 2, 28)
+
+
+def growth_sheet(this_year: DataFrame, last_year: DataFrame, months: dict[str, str]) -> DataFrame:
+    """All three depths of the target sheet with each figure's growth over the year before.
+
+    Both inputs are category-month aggregates (:func:`category_month_totals`).
+    They meet in a single aggregation over the depths of the category path,
+    so a path sold in only one of the years needs no special care. Growth is
+    NULL where there was nothing the year before.
+    """
+    years = {"": False, "_before": True}
+    both = this_year.withColumn("before", F.lit(False)).unionByName(last_year.withColumn("before", F.lit(True)))
+    cells = []
+    for suffix, before in years.items():
+        for m in GROWTH_METRICS:
+            for value, label in months.items():
+                own = (F.col("month") == value) & (F.col("before") == before)
+                cells.append(F.coalesce(F.sum(F.when(own, F.col(m))), F.lit(0)).alias(f"{m}_{label}{suffix}"))
+    depth = F.lit(1) + (F.lit(1) - F.grouping("category2")) + (F.lit(1) - F.grouping("category3"))
+    keys = list(CATEGORY_PATH)
+    sheet = both.groupingSets([keys[:d] for d in (1, 2, 3)], *keys).agg(*cells, depth.cast("int").alias("depth"))
+    labels = list(months.values())
+    for suffix in years:
+        totals = row_totals(GROWTH_METRICS, [f"{label}{suffix}" for label in labels])
+        sheet = sheet.withColumns({f"{m}{suffix}": total for m, total in totals.items()})
+    figures = [f"{m}_{label}" for m in GROWTH_METRICS for label in labels] + list(GROWTH_METRICS)
+    growth = [(F.try_divide(F.col(c).cast("double"), F.col(f"{c}_before").cast("double")) - 1).alias(f"{c}_growth") for c in figures]
+    types = {c: OUTPUT_TYPES[m] for m in GROWTH_METRICS for c in (m, *[f"{m}_{label}" for label in labels])}
+    return sheet.select("depth", *keys, *[F.col(c).cast(types[c]).alias(c) for c in figures], *growth)

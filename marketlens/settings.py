@@ -60,6 +60,8 @@ class RunSettings:
     ranking_weights: dict[str, float] = field(default_factory=lambda: dict(RANKING_WEIGHTS))
     min_items_sold: int = 1
     min_orders: int = 1
+    # Usual prices and alert rates of late.
+    recent_days: int = 30
     # Reports built on the ranking and the alert.
     history_days: int = 7
     audit_sample_size: int = 5
@@ -83,6 +85,10 @@ class RunSettings:
     def sales_start(self) -> date:
         return self.run_day - timedelta(days=self.sales_days)
 
+    @property
+    def recent_start(self) -> date:
+        return self.run_day - timedelta(days=self.recent_days)
+
     @property
     def traffic_start_key(self) -> str:
         return (self.run_day - timedelta(days=self.traffic_days)).strftime("%Y%m%d")
