@@ -197,7 +197,7 @@ def sample_pieces(docs: DataFrame, table: PieceTable, key: str = "doc_id", text:
         for texts, seeds in columns:
             values, counts, at = [], [], 0
             seeds = seeds.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            for block in text_blocks(texts, 2_000_000):
+            for block in text_blocks(texts, 800_000):
                 ids, n = shared.value.sample(block, seeds[at : at + len(block)])
                 values.append(ids)
                 counts.append(n)
