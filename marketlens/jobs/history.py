@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.common import settings_for, table
+from marketlens.jobs.common import settings_for, snapshot, table
+from marketlens.operators.filters import day_range
 from marketlens.plans import snapshots as plan
+from marketlens.plans.summaries import SUMMARY, summarise_days, trailing_figures
 from marketlens.sources.kept import KeptTable
 from marketlens.sources.tables import single_file_version, table_path
 from marketlens.streaming.sinks import stream_location
@@ -46,3 +50,22 @@ def category_sales_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in _new_days(lines, figures):
         plan.restate_sales(figures, lines, day, s.target_excluded_category1_text)
     return plan.restated_sales(figures)
+
+
+def category_trailing_30d_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and SKUs, and depth of discounts, per top category over the 30 days up to each day.
+
+    Answered from daily summaries kept as a table. Each run summarises only
+    the order days that have come since.
+    """
+    s = settings_for(spark)
+    kept = _kept(spark, "category_day_summaries", data_dir, "order_lines", s.complete_days)
+    first_day = s.run_day - timedelta(days=s.complete_days)
+    newest = s.snapshot_day.isoformat()
+    if newest not in kept.days:
+        since = date.fromisoformat(kept.days[-1]) + timedelta(days=1) if kept.days else first_day
+        lines = snapshot(spark, data_dir, s).where((F.col("b2b") == 0) & day_range("order_create_date", since, s.snapshot_day))
+        kept.write(summarise_days(lines), "summaries", newest)
+        kept.commit(newest)
+    summaries = kept.read("summaries", SUMMARY)
+    return trailing_figures(summaries, s.recent_days, first_day + timedelta(days=s.recent_days - 1), s.snapshot_day)

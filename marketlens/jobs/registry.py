@@ -108,6 +108,7 @@ _register(
     [
         "order_line_versions",
         "category_sales_restated",
+        "category_trailing_30d_approx",
     ],
 )
 _register(

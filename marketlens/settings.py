@@ -62,6 +62,8 @@ class RunSettings:
     min_orders: int = 1
     # Usual prices and alert rates of late.
     recent_days: int = 30
+    # Days before the run of which a snapshot holds every order.
+    complete_days: int = 184
     # Reports built on the ranking and the alert.
     history_days: int = 7
     audit_sample_size: int = 5
