@@ -13,9 +13,11 @@ between those states.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,35 @@ def _settle(segments: list[tuple[int, list[list[float]]]]) -> dict[int, tuple[in
     return found
 
 
+def _groups(batch: pa.RecordBatch, keys: tuple[str, ...]) -> Iterator[tuple[tuple, int, int]]:
+    """Key, start and end of every run of rows with equal keys."""
+    rows, start = list(zip(*(batch.column(k).to_pylist() for k in keys))), 0
+    for i in range(1, len(rows) + 1):
+        if i == len(rows) or rows[i] != rows[start]:
+            yield rows[start], start, i
+            start = i
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows in batches that end where a group does."""
+    held, last = [], None
+    for batch in batches:
+        groups = list(_groups(batch, keys))
+        if not groups:
+            continue
+        key, start, _ = groups[-1]
+        if held and groups[0][0] != last:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+        if start:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(start))
+        last = key
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def format_chats(turns: DataFrame, costs: RepairCosts = RepairCosts(), segments: int | None = None) -> DataFrame:
     """The repaired conversations of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), one row a turn.
 
@@ -129,23 +160,29 @@ def format_chats(turns: DataFrame, costs: RepairCosts = RepairCosts(), segments:
     states = {(chat, segment): ends for chat, parts in by_chat.items() for segment, ends in _settle(parts).items()}
     shared = spark.sparkContext.broadcast(states)
 
-    def render(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("position")
-        chat = None if pd.isna(key[0]) else key[0]
-        start, end = shared.value.get((chat, key[1]), (0, None))
-        moves = repair.path(rows["role"].tolist(), start, end)
-        pieces, merged = [], []
-        for (_, before, after, inserted), text in zip(moves, rows["text"]):
-            merged.append(before == after and not inserted)
-            opened = [] if merged[-1] else [f"<|{_STATES[after]}|>\n"]
-            added = [f"<|{inserted}|>\n"] if inserted else []
-            between = "<|end|>\n" if before else ""
-            head = between + "<|end|>\n".join(added + opened) if opened else "\n"
-            pieces.append(head + text.replace("<|", "< |"))
-        return rows[["conv_id", "turn", "position", "role"]].assign(
-            new_role=[_STATES[m[2]] for m in moves], inserted=[m[3] for m in moves], merged=merged, cost=[m[0] for m in moves], rendered=pieces
-        )
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ("conv_id", "segment")):
+            roles, texts = batch.column("role").to_pylist(), batch.column("text").to_pylist()
+            moves, pieces, merged = [], [], []
+            for chat, start, end in _groups(batch, ("conv_id", "segment")):
+                moves += repair.path(roles[start:end], *shared.value.get(chat, (0, None)))
+            for (_, before, after, inserted), text in zip(moves, texts):
+                merged.append(before == after and not inserted)
+                opened = [] if merged[-1] else [f"<|{_STATES[after]}|>\n"]
+                added = [f"<|{inserted}|>\n"] if inserted else []
+                between = "<|end|>\n" if before else ""
+                head = between + "<|end|>\n".join(added + opened) if opened else "\n"
+                pieces.append(head + text.replace("<|", "< |"))
+            columns = {c: batch.column(c) for c in ("conv_id", "turn", "position", "role")} | {
+                "new_role": pa.array([_STATES[m[2]] for m in moves], pa.string()),
+                "inserted": pa.array([m[3] for m in moves], pa.string()),
+                "merged": pa.array(merged, pa.bool_()),
+                "cost": pa.array([m[0] for m in moves], pa.float64()),
+                "rendered": pa.array(pieces, pa.string()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     turn_type = turns.schema["turn"].dataType.simpleString()
     result = f"conv_id {id_type}, turn {turn_type}, position bigint, role string, new_role string, inserted string, merged boolean, cost double, rendered string"
-    return ordered.groupBy("conv_id", "segment").applyInPandas(render, result)
+    chats = ordered.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "position")
+    return chats.mapInArrow(render, result)

@@ -3,9 +3,10 @@
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 
-from marketlens.llm.chats import _STATES, _moves, RepairCosts, format_chats
+from marketlens.llm.chats import _STATES, _moves, RepairCosts, format_chats, whole_groups
 
 SCHEMA = "conv_id int, turn int, role string, text string"
 
@@ -44,3 +45,13 @@ def test_odd_rows(spark):
     found = format_chats(spark.createDataFrame(rows, SCHEMA), segments=3).collect()
     assert len(found) == 4 and sum(r.merged for r in found) == 2
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_batches_end_where_groups_do():
+    rng = random.Random(2)
+    keys = sorted(rng.randrange(30) for _ in range(200))
+    table = pa.table({"k": keys, "i": range(200)})
+    for size in (1, 3, 50, 500):
+        parts = [b.to_pydict() for b in whole_groups(iter([pa.record_batch({"k": pa.array([], pa.int64()), "i": pa.array([], pa.int64())}), *table.to_batches(size)]), ("k",))]
+        assert [i for p in parts for i in p["i"]] == list(range(200))
+        assert len({k for p in parts for k in set(p["k"])}) == sum(len(set(p["k"])) for p in parts)
