@@ -10,9 +10,11 @@ response, the others become revisits of it without a payload.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
+import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,13 +28,50 @@ _ARC_FIELDS = {
     b"1": ("url", "ip", "date", "mime", "length"),
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
-_RECORDS = "url string, ip string, date string, http binary, payload binary, payload_digest string, payload_bytes bigint"
+_RECORDS = "url string, ip string, date string, http binary, payload binary, payload_digest string, payload_bytes bigint, damage string"
 _WARC = "headers map<string,string>, http binary, payload binary"
 _NEWLINE = "\r\n"
 
 
-def _unpacked(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def _parts(content: bytes) -> Iterator[bytes]:
+    """The content of a file from start to end; compressed files are unpacked piece by piece.
+
+    A damaged compressed file yields what comes before the damage.
+    """
+    if content[:2] != b"\x1f\x8b":
+        yield content
+        return
+    unpack = zlib.decompressobj(31)
+    for at in range(0, len(content), 1 << 14):
+        packed = content[at : at + (1 << 14)]
+        while packed:
+            try:
+                yield unpack.decompress(packed)
+            except zlib.error:
+                return
+            packed = unpack.unused_data
+            if unpack.eof:
+                unpack = zlib.decompressobj(31)
+
+
+class _Unpacked(io.RawIOBase):
+    """A file's unpacked content as a stream, so that it is never held as a whole."""
+
+    def __init__(self, content: bytes):
+        self.parts, self.left = _parts(content), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.left:
+            part = next(self.parts, None)
+            if part is None:
+                return 0
+            self.left = memoryview(part)
+        n = min(len(buffer), len(self.left))
+        buffer[:n], self.left = self.left[:n], self.left[n:]
+        return n
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -44,49 +83,64 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
-    """The records of one ARC file, plain or compressed, without its version blocks."""
-    content, at, fields = _unpacked(content), 0, _ARC_FIELDS[b"1"]
-    while at < len(content):
-        if content[at : at + 1] in (b"\n", b"\r"):
-            at += 1
+    """The records of one ARC file, plain or compressed, without its version blocks.
+
+    ``damage`` is null for whole records. A record whose end is missing has
+    what there is of its payload and the damage ``body``. A header line that
+    can't be read leaves no way to find the next record; it ends the file
+    with a record of the damage ``header``.
+    """
+    stream, fields = io.BufferedReader(_Unpacked(content)), _ARC_FIELDS[b"1"]
+    while line := stream.readline():
+        if line in (b"\n", b"\r\n"):
             continue
-        end = content.index(b"\n", at)
         # Only the URL, the first field, may itself hold blanks.
-        values = content[at:end].rstrip(b"\r").rsplit(b" ")
-        if values[0].startswith(b"filedesc:"):
-            length = int(values[-1])
-            fields = _ARC_FIELDS[content[end + 1 : end + 1 + length].split(b" ", 1)[0]]
-            at = end + 1 + length
-            continue
+        values = line.rstrip(b"\r\n").split(b" ")
         rest = len(fields) - 1
+        about = values[0].startswith(b"filedesc:")
         header = dict(zip(fields, [b" ".join(values[:-rest]), *values[-rest:]]))
-        at = end + 1 + int(header["length"])
-        http, payload = _split_http(content[end + 1 : at])
-        yield {
-            "url": header["url"].decode("utf-8", "replace"),
-            "ip": header["ip"].decode("ascii", "replace"),
-            "date": header["date"].decode("ascii", "replace"),
-            "http": http,
-            "payload": payload,
-            "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii"),
-            "payload_bytes": len(payload),
-        }
+        if not line.endswith(b"\n") or not values[-1].isdigit() or (len(values) <= rest and not about):
+            yield _record({"url": line.rstrip(b"\r\n")}, b"", "header")
+            return
+        length = int(values[-1])
+        block = stream.read(length)
+        if about:
+            fields = _ARC_FIELDS.get(block.split(b" ", 1)[0], fields)
+        else:
+            yield _record(header, block, "body" if len(block) < length else None)
+
+
+def _record(header: dict[str, bytes], block: bytes, damage: str | None) -> dict:
+    http, payload = _split_http(block)
+    return {
+        **{name: header.get(name, b"").decode("utf-8", "replace") for name in ("url", "ip", "date")},
+        "http": http,
+        "payload": payload,
+        "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii"),
+        "payload_bytes": len(payload),
+        "damage": damage,
+    }
 
 
 def warc_records(content: bytes) -> Iterator[dict]:
-    """The records of one WARC file: named headers, HTTP headers and payload."""
-    content, at = _unpacked(content), 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split(_NEWLINE)[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        at = end + 4 + int(headers["Content-Length"])
-        http, payload = _split_http(content[end + 4 : at])
-        yield {"headers": headers, "http": http, "payload": payload}
+    """The records of one WARC file: named headers, HTTP headers and payload; one that is cut off is left out."""
+    stream = io.BufferedReader(_Unpacked(content))
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        lines = []
+        while (line := stream.readline()).strip():
+            lines.append(line.decode("utf-8", "replace").rstrip(_NEWLINE))
+        headers = dict(line.split(": ", 1) for line in lines if ": " in line)
+        length = int(headers.get("Content-Length", 0))
+        block = stream.read(length)
+        if line and len(block) == length:
+            http, payload = _split_http(block)
+            yield {"headers": headers, "http": http, "payload": payload}
 
 
 def _read(spark: SparkSession, path: str, records, schema: str) -> DataFrame:
-    """Records of all files in a folder; a task holds one file at a time."""
+    """Records of all files in a folder. A task holds one file as it is stored, up to 2 GB, and a few unpacked records."""
     kind = spark.createDataFrame([], schema).schema
     names = kind.fieldNames()
 
@@ -108,6 +162,38 @@ def _read(spark: SparkSession, path: str, records, schema: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, kind)
 
 
+_ARC_TITLES = {
+    1: b"URL IP-address Archive-date Content-type Archive-length",
+    2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
+}
+
+
+def _arc_parts(batches: Iterator[pa.RecordBatch], version: int) -> Iterator[pa.RecordBatch]:
+    """One row for each record, without the line feed that ends it; the version block comes first."""
+    about = b"%d 0 marketlens\n%s\n" % (version, _ARC_TITLES[version])
+    length = b"200 - - 0 a.arc %d" if version == 2 else b"%d"
+    parts = [b"filedesc://a.arc 0.0.0.0 20240102030405 text/plain " + length % len(about) + b"\n" + about]
+    for batch in batches:
+        for url, date, http, payload in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            # A line feed in a URL would end the header line.
+            url = re.sub(rb"[\x00-\x1f\x7f]", lambda c: b"%%%02X" % ord(c[0]), (url or "-").encode())
+            block = (http or b"") + (payload or b"")
+            parts.append(url + b" 0.0.0.0 " + (date or "0").encode() + b" text/html " + length % len(block) + b"\n" + block)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["value"])
+        parts = []
+
+
+def write_arc(records: DataFrame, path: str, version: int = 1) -> None:
+    """Add ``records`` (``url``, ``date``, ``http``, ``payload``) to a folder as compressed ARC files, one for each partition.
+
+    Control characters in URLs are percent-encoded. Null payloads and headers are empty.
+    """
+    columns = records.select("url", "date", F.col("http").cast("binary"), F.col("payload").cast("binary"))
+    parts = columns.mapInArrow(lambda batches: _arc_parts(batches, version), "value binary")
+    text = parts.select(F.col("value").cast("string"))
+    text.write.mode("append").option("lineSep", "\n").option("compression", "gzip").text(path)
+
+
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ARC files in a folder, of version 1 or 2, plain or compressed."""
     return _read(spark, path, arc_records, _RECORDS)
@@ -154,6 +240,7 @@ def write_warc(records: DataFrame, key: str, path: str | None = None) -> str:
         "WARC-IP-Address": F.col("ip"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "payload_digest"),
         "WARC-Refers-To": F.when(revisit, record_id(F.col("refers_to"))),
+        "WARC-Truncated": F.when(F.col("damage").isNotNull(), "unspecified"),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"),
         "X-Payload-Bytes": F.col("payload_bytes").cast("string"),
         "X-Record-Key": F.col(key).cast("string"),
@@ -174,8 +261,9 @@ def convert_archives(spark: SparkSession, arc_path: str, key: str = "X-Record-Ke
 
     ``key`` names the HTTP header that holds a record's number. Returns
     ``key`` (long), ``url``, ``payload_bytes``, ``payload_digest``,
-    ``record_type``, ``refers_to``, ``warc_date``, ``record_id`` and
-    ``payload``, which is empty for revisits.
+    ``record_type``, ``refers_to``, ``warc_date``, ``record_id``, ``truncated``
+    (the archive was damaged at this record) and ``payload``, which is empty
+    for revisits. Files without records give no rows.
     """
     number = F.regexp_extract(F.decode("http", "ISO-8859-1"), f"(?i)\\r\\n{key}: *(-?\\d+)", 1).try_cast("bigint")
     records = read_arc(spark, arc_path).withColumn("key", number)
@@ -190,5 +278,6 @@ def convert_archives(spark: SparkSession, arc_path: str, key: str = "X-Record-Ke
         header("X-Refers-To-Key").cast("bigint").alias("refers_to"),
         header("WARC-Date").alias("warc_date"),
         header("WARC-Record-ID").alias("record_id"),
+        header("WARC-Truncated").isNotNull().alias("truncated"),
         "payload",
     )

@@ -4,7 +4,7 @@ import base64
 import gzip
 import hashlib
 
-from marketlens.llm.web_archives import convert_archives
+from marketlens.llm.web_archives import arc_records, convert_archives, warc_records, write_arc
 
 V1 = b"1 0 example\nURL IP-address Archive-date Content-type Archive-length\n"
 V2 = b"2 0 example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
@@ -44,3 +44,37 @@ def test_negative_and_missing_keys_are_kept(spark, tmp_path):
     found = convert_archives(spark, str(tmp_path)).collect()
     assert sorted((r.key or 0, bytes(r.payload)) for r in found) == [(-3, b"a"), (0, b"b"), (0, b"c"), (5, b"c")]
     assert len({r.record_id for r in found} - {None}) == 4
+
+
+def test_cut_off_files_keep_their_whole_records(spark, tmp_path):
+    content = arc(1, [(1, b"whole"), (2, b"to be cut")])
+    header = content.rindex(b"http://example.com") + 20
+    for cut, damage, last in ((len(content) - 4, "body", b"to be "), (header, "header", b"")):
+        found = list(arc_records(content[:cut]))
+        assert [(r["payload"], r["damage"]) for r in found] == [(b"whole", None), (last, damage)]
+    packed = gzip.compress(content) + gzip.compress(b"\n")
+    assert len(list(arc_records(packed))) == 2 and list(arc_records(packed[:30])) is not None
+    assert list(arc_records(b"")) == [] and [r["damage"] for r in arc_records(b"no header\nmore")] == ["header"]
+    (tmp_path / "a.arc").write_bytes(content[:-4])
+    rows = convert_archives(spark, str(tmp_path)).collect()
+    assert {r.key: (bytes(r.payload), r.truncated) for r in rows} == {1: (b"whole", False), 2: (b"to be ", True)}
+    warc = b"WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    assert [r["payload"] for r in warc_records(warc + warc[:-6])] == [b"abc"]
+
+
+def test_written_archives_read_back(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nX-Record-Key: %d\r\n\r\n"
+    rows = [("http://a/b\nc\r d", "20240102030405", http % 1, b"x\n"), (None, None, http % 2, None), ("http://a/", "20240102030405", http % 3, b"")]
+    records = spark.createDataFrame(rows, "url string, date string, http binary, payload binary")
+    for version in (1, 2):
+        path = str(tmp_path / str(version))
+        write_arc(records, path, version)
+        found = {r.key: r for r in convert_archives(spark, path).collect()}
+        assert {k: (r.url, bytes(r.payload), r.truncated) for k, r in found.items()} == {
+            1: ("http://a/b%0Ac%0D d", b"x\n", False),
+            2: ("-", b"", False),
+            3: ("http://a/", b"", False),
+        }
+    empty = str(tmp_path / "empty")
+    write_arc(records.limit(0), empty)
+    assert convert_archives(spark, empty).count() == 0
