@@ -4,7 +4,6 @@ from marketlens.sources.schemas import TABLE_SCHEMAS, schema_of
 from marketlens.sources.tables import (
     read_table,
     snapshot_scan,
-    sql_source,
     stream_table,
     table_path,
     table_scan,
@@ -23,7 +22,6 @@ __all__ = [
     "schema_of",
     "read_table",
     "snapshot_scan",
-    "sql_source",
     "stream_table",
     "table_path",
     "table_scan",

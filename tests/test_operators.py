@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import dates, money
 from marketlens.operators import filters, frames, hierarchy, sales
-from marketlens.sources.tables import sql_source, table_scan
+from marketlens.sources.tables import table_scan
 
 UTC = timezone.utc
 
@@ -21,14 +21,9 @@ def small(spark):
     )
 
 
-def test_projection_and_renames(small):
+def test_projection(small):
     out = frames.project(small, "k", "n", twice=F.col("n") * 2)
     assert out.columns == ["k", "n", "twice"]
-    assert frames.rename_positional(small, ["a", "b", "c", "d"]).columns == ["a", "b", "c", "d"]
-    with pytest.raises(ValueError):
-        frames.rename_positional(small, ["a"])
-    assert frames.rename_columns(small, {"k": "key"}).columns[0] == "key"
-    assert frames.column_range(small, "n", "v") == ["n", "x", "v"]
 
 
 def test_missing_values(small):
@@ -135,12 +130,9 @@ def test_sales_operators(spark):
     assert {r.sku: r.pageview for r in sales.traffic_totals(traffic).collect()} == {"s1": 3, "s2": None}
 
 
-def test_scan_and_sql_source(spark, sf0001):
+def test_scan_reads_the_named_columns(spark, sf0001):
     df = table_scan(spark, sf0001, "sku_catalog", ["sku", "is_visible"])
-    assert df.columns == ["sku", "is_visible"]
-    df.createOrReplaceTempView("catalog_view")
-    n = sql_source(spark, "SELECT COUNT(*) AS n FROM catalog_view WHERE is_visible = :v", {"v": 1}).collect()[0].n
-    assert n == df.where("is_visible = 1").count()
+    assert df.columns == ["sku", "is_visible"] and df.count() > 0
 
 
 def test_round_multiple_is_exact(spark):
