@@ -119,6 +119,7 @@ _register(
         "traffic_daily_totals_stream",
         "category_day_sales_stream",
         "shop_alert_hourly_windows_stream",
+        "price_collapse_stream",
     ],
 )
 _register(

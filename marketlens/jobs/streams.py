@@ -6,12 +6,16 @@ job and its source, so running a job again processes only new input files.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import utc_day
 from marketlens.jobs.common import settings_for
 from marketlens.sources.tables import single_file_version, stream_table, table_path
 from marketlens.streaming import reports
+from marketlens.streaming.price_collapse import price_collapses
 from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, run_first_copies, stream_location
 
 # Input files taken into one micro-batch: large enough to keep batches
@@ -112,3 +116,17 @@ def shop_alert_hourly_windows_stream(spark: SparkSession, data_dir: str) -> Data
     return rows.groupBy("shop_account_name", "window_start").agg(
         F.count(F.lit(1)).alias("alert_rows"), F.countDistinct("sales_order_id").alias("orders")
     )
+
+
+def price_collapse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs that suddenly sell for a fraction of what buyers paid in the 24 hours before, one warning a day.
+
+    Lines of business buyers don't count, nor those ordered more than two days before the run day.
+    """
+    s = settings_for(spark)
+    first_day = s.run_day - timedelta(days=s.collapse_late_days)
+    where = _location(spark, "price_collapse", data_dir, "order_lines_hourly", s.run_day, first_day, s.collapse_max_ratio)
+    lines = stream_table(spark, data_dir, "order_lines_hourly", FILES_PER_TRIGGER)
+    recent = lines.where((F.col("b2b") == 0) & utc_day("order_create_date").between(first_day, s.run_day))
+    data = run_append(price_collapses(recent, s.collapse_max_ratio, s.collapse_late_days + 1), where)
+    return spark.read.schema("sku STRING, day DATE, price_before DECIMAL(18,5), price_after DECIMAL(18,5)").parquet(data)

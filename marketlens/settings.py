@@ -48,6 +48,10 @@ class RunSettings:
     alert_max_ratio: float = 0.4
     alert_excluded_category3: tuple[str, ...] = ("Seller Packaging Material",)
     alert_voucher_prefix: str = "REF"
+    # Price collapse warnings: paid price against that of the day before, and
+    # how many days before the run a line may have been ordered.
+    collapse_max_ratio: float = 0.4
+    collapse_late_days: int = 2
     # Category target sheet.
     target_days: int = 120
     target_excluded_category1_text: str = "Test"
