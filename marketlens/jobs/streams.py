@@ -16,7 +16,14 @@ from marketlens.jobs.common import settings_for
 from marketlens.sources.tables import single_file_version, stream_table, table_path
 from marketlens.streaming import reports
 from marketlens.streaming.price_collapse import price_collapses
-from marketlens.streaming.sinks import latest_per_key, read_batches, run_append, run_batches, run_first_copies, stream_location
+from marketlens.streaming.sinks import (
+    BATCHES_PER_GENERATION,
+    read_batches,
+    run_append,
+    run_first_copies,
+    run_keyed,
+    stream_location,
+)
 
 # Input files taken into one micro-batch: large enough to keep batches
 # efficient on a backlog, small enough to bound a batch's size.
@@ -74,25 +81,18 @@ def hourly_lines_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running page view and visitor totals per (sku, ds), kept as a keyed table."""
-    where = _location(spark, "traffic_daily_totals", data_dir, "sku_traffic")
+    where = _location(spark, "traffic_daily_totals", data_dir, "sku_traffic", BATCHES_PER_GENERATION)
     stream = reports.traffic_running_totals(stream_table(spark, data_dir, "sku_traffic", FILES_PER_TRIGGER))
-    data = run_batches(stream, where, "update")
-    log = read_batches(spark, data, "sku STRING, ds STRING, ipv BIGINT, uv BIGINT, rows BIGINT")
-    return latest_per_key(log, ["sku", "ds"])
+    return run_keyed(stream, where, ["sku", "ds"], "sku STRING, ds STRING, ipv BIGINT, uv BIGINT, rows BIGINT")
 
 
 def category_day_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running fulfilled sales per top category and fulfilment day of the latest snapshot."""
     s = settings_for(spark)
-    where = _location(spark, "category_day_sales", data_dir, "order_lines", s.snapshot_key)
+    where = _location(spark, "category_day_sales", data_dir, "order_lines", s.snapshot_key, BATCHES_PER_GENERATION)
     stream = reports.category_day_running_sales(stream_table(spark, data_dir, "order_lines", FILES_PER_TRIGGER), s.snapshot_key)
-    data = run_batches(stream, where, "update")
-    log = read_batches(
-        spark,
-        data,
-        "category1 STRING, day DATE, orders DECIMAL(20,4), items BIGINT, nmv DECIMAL(38,11), gmv DECIMAL(38,11)",
-    )
-    current = latest_per_key(log, ["category1", "day"])
+    schema = "category1 STRING, day DATE, orders DECIMAL(20,4), items BIGINT, nmv DECIMAL(38,11), gmv DECIMAL(38,11)"
+    current = run_keyed(stream, where, ["category1", "day"], schema)
     return current.select(
         "category1",
         "day",

@@ -9,9 +9,9 @@ Two sink shapes are used:
 
 - append sinks (Parquet file sink): exactly-once by the sink's commit log.
 - keyed result tables: an update-mode aggregate writes each micro-batch's
-  changed rows to ``batch_id=<n>``, replacing that folder if the batch is
+  changed rows to a folder of its own, replacing that folder if the batch is
   replayed, so the write is idempotent; the current table holds, per key,
-  the row of the latest batch.
+  the row of the latest batch. The batches are merged at intervals.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from marketlens.workspace import stream_root
 
+#: Micro-batches of a keyed table after which they are merged into one.
+BATCHES_PER_GENERATION = 20
+
 
 def stream_location(spark: SparkSession, name: str, source: str, *depends: object) -> str:
     """Folder of one streaming query over one source: ``<root>/<name>/<key>``.
@@ -51,27 +54,46 @@ def run_append(stream: DataFrame, location: str, timeout_s: float | None = None)
     return data
 
 
-def run_batches(stream: DataFrame, location: str, output_mode: str, timeout_s: float | None = None) -> str:
-    """Write each micro-batch's output rows to ``<location>/data/batch_id=<n>``.
+def run_keyed(
+    stream: DataFrame, location: str, keys: Sequence[str], schema: str, timeout_s: float | None = None
+) -> DataFrame:
+    """Keep a table of the latest row per key from an update-mode aggregate, and return it.
 
-    A replayed batch overwrites its own folder, so the write is idempotent.
-    With ``output_mode="update"`` the rows are the changed keys of an
-    aggregate; with ``"append"`` they are new rows.
+    Each micro-batch writes its changed rows to
+    ``<location>/data/generation=<g>/batch_id=<n>``; a replayed batch
+    overwrites its own folder, so the write is idempotent. The first batch of
+    a generation holds the whole table so far, so only the folders of the last
+    generation are read, however long the stream has run. Older generations
+    aren't read again by new readers and may be expired.
     """
     data = f"{location}/data"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{data}/batch_id={batch_id}")
+        generation, place = divmod(batch_id, BATCHES_PER_GENERATION)
+        if generation and not place:
+            before = read_batches(batch.sparkSession, f"{data}/generation={generation - 1}", schema)
+            batch = latest_per_key(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), keys)
+        batch.write.mode("overwrite").parquet(f"{data}/generation={generation}/batch_id={batch_id}")
 
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{location}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination(timeout_s)
-    return data
+    spark = stream.sparkSession
+    return latest_per_key(read_batches(spark, f"{data}/generation={_last_generation(spark, data)}", schema), keys)
+
+
+def _last_generation(spark: SparkSession, data: str) -> int:
+    """The last generation whose first batch, the whole table so far, is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    every = path(f"{data}/generation=*/batch_id=*/_SUCCESS")
+    found = every.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(every) or []
+    batches = [int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in found]
+    return max((n // BATCHES_PER_GENERATION for n in batches if n % BATCHES_PER_GENERATION == 0), default=0)
 
 
 def run_first_copies(stream: DataFrame, location: str, key: str, day: str, timeout_s: float | None = None) -> str:
@@ -103,7 +125,7 @@ def run_first_copies(stream: DataFrame, location: str, key: str, day: str, timeo
 
 
 def read_batches(spark: SparkSession, data: str, schema: str) -> DataFrame:
-    """All rows written by :func:`run_batches` or :func:`run_first_copies`, with their ``batch_id``."""
+    """All rows written by :func:`run_keyed` or :func:`run_first_copies`, with their ``batch_id``."""
     full = f"{schema}, batch_id BIGINT"
     try:
         return spark.read.schema(full).parquet(data)

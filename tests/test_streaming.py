@@ -12,6 +12,7 @@ from marketlens.jobs import streams
 from marketlens.plans.alert import alert_history
 from marketlens.sources.schemas import schema_of
 from marketlens.sources.tables import table_path
+from marketlens.streaming.sinks import BATCHES_PER_GENERATION, latest_per_key, read_batches, run_keyed
 from tests.rows import UTC, order_lines
 
 
@@ -85,8 +86,6 @@ def test_traffic_totals_stream_updates_keys(spark, sf001):
 
 
 def test_keyed_table_reads_latest_batch_per_key(spark):
-    from marketlens.streaming.sinks import latest_per_key, read_batches
-
     folder = tempfile.mkdtemp(prefix="keyed-")
     data = os.path.join(folder, "data")
     spark.createDataFrame([("a", "d1", 1), ("b", "d1", 5), (None, "d1", 7)], "sku string, ds string, v bigint").write.parquet(
@@ -106,6 +105,21 @@ def test_keyed_table_reads_latest_batch_per_key(spark):
     assert latest_per_key(empty, ["sku", "ds"]).count() == 0
 
 
+def test_keyed_table_of_many_batches_reads_few_folders(spark, tmp_path):
+    # Made-up page views: one small file for each of 50 micro-batches.
+    source, target = str(tmp_path / "views"), str(tmp_path / "table")
+    schema = "sku string, ipv bigint"
+    for n in range(50):
+        land(spark.createDataFrame([(f"S{n % 7}", 1), ("first" if n == 0 else "all", 1)], schema), source, f"p{n:02}")
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    totals = lines.groupBy("sku").agg(F.sum("ipv").alias("ipv"))
+    for _ in range(2):
+        table = run_keyed(totals, target, ["sku"], schema)
+        expected = {"first": 1, "all": 49} | {f"S{k}": len(range(k, 50, 7)) for k in range(7)}
+        assert {r.sku: r.ipv for r in table.collect()} == expected
+        assert len({os.path.dirname(f) for f in table.inputFiles()}) <= BATCHES_PER_GENERATION
+
+
 def test_streams_do_not_depend_on_how_paths_are_written(spark, sf0001, tmp_path):
     before = spark.conf.get("marketlens.stream_dir")
     try:
