@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marketlens.functions.money import convert_currency, safe_ratio
 from marketlens.jobs.common import publish, settings_for, snapshot, table
 from marketlens.operators.filters import day_range
 from marketlens.operators.sales import campaign_entries, sellable_skus as sellable_set
+from marketlens.plans import missed_sales
 from marketlens.plans import ranking as plan
 from marketlens.workspace import materialize
 
@@ -191,3 +194,12 @@ def campaign_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = (F.col("is_fulfilled") == 1) & (F.col("b2b") == 0)
     lines = snapshot(spark, data_dir, s).where(consumer & day_range("fulfillment_create_date", s.sales_start, s.snapshot_day))
     return plan.stock_cover(entries, table(spark, data_dir, "sku_catalog"), lines, s)
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether approved mega-campaign SKUs sold more after their entry than the market did, per child campaign."""
+    s = settings_for(spark)
+    first_day = s.run_day - timedelta(days=s.complete_days)
+    consumer = snapshot(spark, data_dir, s).where(F.col("b2b") == 0)
+    campaigns = table(spark, data_dir, "campaign_skus")
+    return missed_sales.campaign_uplift(campaigns, consumer, s.master_campaign_id, s.approved_status, first_day, s.snapshot_day)

@@ -69,6 +69,7 @@ _register(
         "viewed_not_sold",
         "campaign_invites_by_shop",
         "campaign_stock_cover",
+        "campaign_uplift",
     ],
 )
 _register(
@@ -90,6 +91,8 @@ _register(
         "top_viewed_skus_approx",
         "shop_service_scorecard",
         "products_bought_together",
+        "cheaper_at_other_shops",
+        "stockout_lost_sales",
     ],
 )
 _register(

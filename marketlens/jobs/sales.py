@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.common import settings_for, snapshot, table
 from marketlens.operators.filters import day_range
-from marketlens.plans import bundles
+from marketlens.plans import bundles, missed_sales, offers
 from marketlens.plans import ranking
 from marketlens.plans import sales_reports as plan
 
@@ -103,3 +103,18 @@ def shop_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of SKUs that consumers buy in the same order, and how much more often than chance."""
     return bundles.bought_together(_snap(spark, data_dir).where((F.col("is_fulfilled") == 1) & (F.col("b2b") == 0)))
+
+
+def cheaper_at_other_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer offers of the last 30 days that another shop undercuts under the same product name."""
+    s = settings_for(spark)
+    recent = (F.col("b2b") == 0) & day_range("order_create_date", s.recent_start, s.snapshot_day)
+    return offers.undercut_offers(_snap(spark, data_dir).where(recent))
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and value that each SKU failed to sell on days without stock, for the month before the run."""
+    s = settings_for(spark)
+    last = s.run_day.replace(day=1) - timedelta(days=1)
+    consumer = _snap(spark, data_dir).where(F.col("b2b") == 0)
+    return missed_sales.stockout_losses(table(spark, data_dir, "sku_catalog_daily"), consumer, last.replace(day=1), last)

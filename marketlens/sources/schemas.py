@@ -79,6 +79,9 @@ ORDER_LINES_OUTLET = _ddl(
     """
 )
 
+# The catalogue as it stood at the end of each day.
+SKU_CATALOG_DAILY = _ddl("sku STRING, ds STRING, is_visible INT, is_purchasable INT, stock_available INT")
+
 TABLE_SCHEMAS: dict[str, str] = {
     "order_lines": ORDER_LINES,
     "order_lines_hourly": ORDER_LINES_HOURLY,
@@ -87,6 +90,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "campaign_skus": CAMPAIGN_SKUS,
     "order_lines_archive": ORDER_LINES_ARCHIVE,
     "order_lines_outlet": ORDER_LINES_OUTLET,
+    "sku_catalog_daily": SKU_CATALOG_DAILY,
 }
 
 # The seven promotion and discount amounts of an order line, in the order

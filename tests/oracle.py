@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "order_lines_hourly", "sku_traffic", "sku_catalog", "campaign_skus", "order_lines_archive", "order_lines_outlet")
+TABLES = ("order_lines", "order_lines_hourly", "sku_traffic", "sku_catalog", "campaign_skus", "order_lines_archive", "order_lines_outlet", "sku_catalog_daily")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
