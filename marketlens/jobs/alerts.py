@@ -16,7 +16,8 @@ from marketlens.sources.files import grouped_report_sink
 from marketlens.workspace import report_root
 
 
-def _alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def todays_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the deep-discount alert, without publishing them."""
     s = settings_for(spark)
     return plan.deep_discount_alert(table(spark, data_dir, "order_lines_hourly"), s.run_day, s)
 
@@ -27,7 +28,7 @@ def deep_discount_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     Published as the dated report ``Alert`` (Parquet, plus a CSV copy).
     """
     s = settings_for(spark)
-    return publish(spark, _alert(spark, data_dir), "Alert", s.run_day, csv_copy=True)
+    return publish(spark, todays_alert(spark, data_dir), "Alert", s.run_day, csv_copy=True)
 
 
 def deep_discount_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +67,12 @@ def alert_export_scrubbed(spark: SparkSession, data_dir: str) -> DataFrame:
     Also written as header CSV ``AlertScrubbed.csv`` next to the alert.
     """
     s = settings_for(spark)
-    return publish(spark, scrub_cells(_alert(spark, data_dir)), "AlertScrubbed", s.run_day, csv_copy=True)
+    return publish(spark, scrub_cells(todays_alert(spark, data_dir)), "AlertScrubbed", s.run_day, csv_copy=True)
 
 
 def scrubbed_alert_retyped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrubbed alert export turned back into the alert's column types."""
-    alert = _alert(spark, data_dir)
+    alert = todays_alert(spark, data_dir)
     types = {f.name: f.dataType for f in alert.schema.fields}
     return retype_columns(scrub_cells(alert), types)
 
@@ -106,7 +107,7 @@ def shop_alert_daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = settings_for(spark)
     rates = plan.shop_alert_rate(snapshot(spark, data_dir, s), s.recent_start, s.snapshot_day, s)
-    rows = plan.shop_digest(_alert(spark, data_dir), rates, s.run_day)
+    rows = plan.shop_digest(todays_alert(spark, data_dir), rates, s.run_day)
     folder = F.coalesce(F.concat(F.lit("-"), "shop_account_name"), F.lit("none"))
     path = grouped_report_sink(rows.withColumn("shop", folder), report_root(spark), "ShopAlertDigest", s.run_day, "shop")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_midnight
 from marketlens.jobs.common import settings_for, snapshot, table
-from marketlens.plans import models, ranking, score_history
+from marketlens.plans import deal_weights, models, ranking, score_history
 from marketlens.plans.targets import target_lines, target_window
 from marketlens.workspace import materialize
 
@@ -74,3 +74,19 @@ def deal_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
         s.run_day,
         s,
     )
+
+
+def deal_weights_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the ranking's metrics learnt from what SKUs ranked two weeks earlier have sold since."""
+    s = settings_for(spark)
+    last_run = s.run_day - timedelta(days=s.outcome_days)
+    rows = deal_weights.ranked_with_outcome(
+        snapshot(spark, data_dir, s),
+        table(spark, data_dir, "sku_traffic"),
+        table(spark, data_dir, "sku_catalog"),
+        table(spark, data_dir, "campaign_skus"),
+        last_run - timedelta(days=s.history_days - 1),
+        last_run,
+        s,
+    )
+    return deal_weights.learn_weights(rows, s.ranking_weights)

@@ -47,13 +47,15 @@ def sku_sales_60d(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.ranking_sales(lines, traffic, catalog, settings_for(spark))
 
 
+def ranked_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the deal ranking, sorted by score, without publishing them."""
+    return plan.sort_ranking(_unsorted_ranking(spark, data_dir))
+
+
 def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal ranking, sorted by score; published as the dated report ``MegaL3_special``."""
-    s = settings_for(spark)
-    rows = materialize(plan.ranking_rows(*_inputs(spark, data_dir), s))
-    ranked = plan.sort_ranking(plan.score_rows(rows, s))
-    # The scores are a projection of the written rows: publish them directly.
-    return publish(spark, ranked, "MegaL3_special", s.run_day, copy_first=False)
+    # The scores are a projection of rows already written: publish them directly.
+    return publish(spark, ranked_deals(spark, data_dir), "MegaL3_special", settings_for(spark).run_day, copy_first=False)
 
 
 def _unsorted_ranking(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.jobs import alerts, history, models, monitoring, ranking, sales, streams, targets
+from marketlens.jobs import alerts, history, models, monitoring, publication, ranking, sales, streams, targets
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
 
@@ -93,6 +93,7 @@ _register(
         "products_bought_together",
         "cheaper_at_other_shops",
         "stockout_lost_sales",
+        "discount_response_by_category1",
     ],
 )
 _register(
@@ -127,5 +128,6 @@ _register(
 )
 _register(
     models,
-    ["sku_segments_kmeans", "return_risk_model", "category_gmv_forecast", "deal_score_history"],
+    ["sku_segments_kmeans", "return_risk_model", "category_gmv_forecast", "deal_score_history", "deal_weights_learned"],
 )
+_register(publication, ["run_day_reports"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.common import settings_for, snapshot, table
 from marketlens.operators.filters import day_range
-from marketlens.plans import bundles, missed_sales, offers
+from marketlens.plans import bundles, missed_sales, offers, price_response
 from marketlens.plans import ranking
 from marketlens.plans import sales_reports as plan
 
@@ -118,3 +118,11 @@ def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     last = s.run_day.replace(day=1) - timedelta(days=1)
     consumer = _snap(spark, data_dir).where(F.col("b2b") == 0)
     return missed_sales.stockout_losses(table(spark, data_dir, "sku_catalog_daily"), consumer, last.replace(day=1), last)
+
+
+def discount_response_by_category1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly consumers' purchases respond to price per top category, over 26 whole weeks."""
+    s = settings_for(spark)
+    monday = s.run_day - timedelta(days=s.run_day.weekday())
+    weeks = day_range("order_create_date", monday - timedelta(weeks=s.price_weeks), monday - timedelta(days=1))
+    return price_response.discount_response(_snap(spark, data_dir).where((F.col("b2b") == 0) & weeks))

@@ -23,8 +23,8 @@ def _months(s: RunSettings) -> dict[str, str]:
     return plan.window_month_labels(s.run_day, s.target_days)
 
 
-def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Compute and publish the target report: sections cat1, cat2, cat3.
+def target_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The sections cat1, cat2 and cat3 of the target report, without publishing them.
 
     The category-month aggregate is the only pass over the order lines and
     is written once; the month cells of all three depths come from one
@@ -36,8 +36,12 @@ def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, Data
     months = _months(s)
     pivots = materialize(plan.category_pivots(cms, months))
     totals = plan.sales_totals(cms)
-    sheets = {f"cat{lvl}": plan.sheet_from_pivots(pivots, totals, lvl, months) for lvl in (1, 2, 3)}
-    return publish_sections(spark, sheets, "TargetFile", s.run_day)
+    return {f"cat{lvl}": plan.sheet_from_pivots(pivots, totals, lvl, months) for lvl in (1, 2, 3)}
+
+
+def category_target_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Compute and publish the target report."""
+    return publish_sections(spark, target_sheets(spark, data_dir), "TargetFile", settings_for(spark).run_day)
 
 
 def category_targets_cat1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from marketlens.settings import NOT_IN_CAMPAIGN, RunSettings
 _SUMS = ["orders_sum", "items_sold", "nmv_sum", "gmv_sum", "cart_sum", "coupon_sum"]
 
 
-def _run_days_covering(day: Column, lag_first: int, lag_last: int, first_run: date, last_run: date) -> Column:
+def run_days_covering(day: Column, lag_first: int, lag_last: int, first_run: date, last_run: date) -> Column:
     """Run days D in the period with ``D - lag_last <= day <= D - lag_first``."""
     lo = F.greatest(F.date_add(day, lag_first), F.lit(first_run))
     hi = F.least(F.date_add(day, lag_last), F.lit(last_run))
@@ -63,7 +63,7 @@ def score_history(
     ).withColumn("_day", utc_day("fulfillment_create_date"))
     daily = line_sums(window, list(SKU_KEYS) + ["_day"])
     per_run = daily.withColumn(
-        "run_day", F.explode(_run_days_covering(F.col("_day"), 1, s.sales_days, first_run, last_run))
+        "run_day", F.explode(run_days_covering(F.col("_day"), 1, s.sales_days, first_run, last_run))
     )
     sums = per_run.groupBy("run_day", *SKU_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
 
@@ -76,7 +76,7 @@ def score_history(
     )
     views = (
         views_daily.withColumn(
-            "run_day", F.explode(_run_days_covering(F.col("_day"), 1, s.traffic_days, first_run, last_run))
+            "run_day", F.explode(run_days_covering(F.col("_day"), 1, s.traffic_days, first_run, last_run))
         )
         .groupBy("run_day", "sku")
         .agg(F.sum("pageview").alias("pageview"))

@@ -68,6 +68,10 @@ class RunSettings:
     recent_days: int = 30
     # Days before the run of which a snapshot holds every order.
     complete_days: int = 184
+    # Whole weeks over which sales are compared with prices.
+    price_weeks: int = 26
+    # Days after a ranking in which its SKUs prove themselves.
+    outcome_days: int = 14
     # Reports built on the ranking and the alert.
     history_days: int = 7
     audit_sample_size: int = 5

@@ -98,6 +98,14 @@ def multi_section_sink(
     return paths
 
 
+def _new_edition() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def _complete_edition(spark: SparkSession, base: str, edition: str) -> None:
+    spark.range(1).select(F.lit(edition).alias("edition")).write.mode("append").parquet(f"{base}/complete")
+
+
 def grouped_report_sink(df: DataFrame, root: str, name: str, as_of: date, group: str) -> str:
     """Write a dated report with one folder for each value of ``group``, and return the folder of them all.
 
@@ -106,15 +114,29 @@ def grouped_report_sink(df: DataFrame, root: str, name: str, as_of: date, group:
     that it no longer has, and a failed one leaves the report as it was.
     A group with many rows is written by several tasks.
     """
-    base = dated_report_path(root, name, as_of)
-    edition = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    base, edition = dated_report_path(root, name, as_of), _new_edition()
     df.hint("rebalance", group).write.partitionBy(group).parquet(f"{base}/editions/{edition}")
-    df.sparkSession.range(1).select(F.lit(edition).alias("edition")).write.mode("append").parquet(f"{base}/complete")
+    _complete_edition(df.sparkSession, base, edition)
     return f"{base}/editions/{edition}"
 
 
-def grouped_report_path(spark: SparkSession, root: str, name: str, as_of: date) -> str:
-    """Folder of the groups of the latest complete edition of a report."""
+def report_set_sink(
+    spark: SparkSession, reports: Mapping[str, Mapping[str, DataFrame]], root: str, name: str, as_of: date
+) -> None:
+    """Publish several reports, each with its sections, together or not at all.
+
+    They form one edition of the dated set ``name``, as groups do in
+    :func:`grouped_report_sink`. In its folder each section is a table at
+    ``<yyyyMMdd>_<report>/<section>``.
+    """
+    base, edition = dated_report_path(root, name, as_of), _new_edition()
+    for report, sections in reports.items():
+        multi_section_sink(sections, f"{base}/editions/{edition}", report, as_of)
+    _complete_edition(spark, base, edition)
+
+
+def latest_edition_path(spark: SparkSession, root: str, name: str, as_of: date) -> str:
+    """Folder of the latest complete edition of a dated report or set of reports."""
     base = dated_report_path(root, name, as_of)
     latest = spark.read.schema("edition STRING").parquet(f"{base}/complete").agg(F.max("edition")).first()[0]
     return f"{base}/editions/{latest}"

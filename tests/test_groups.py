@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import ranks
 from marketlens.operators.ranks import values_at_ranks
 from marketlens.plans.bundles import bought_together, pairs_within_orders
-from marketlens.sources.files import grouped_report_path, grouped_report_sink
+from marketlens.sources.files import grouped_report_sink, latest_edition_path
 
 
 def test_pairs_equal_brute_force(spark):
@@ -59,7 +59,7 @@ def test_a_rerun_replaces_all_groups_and_a_failed_one_none(spark, tmp_path):
         grouped_report_sink(spark.createDataFrame(rows, "shop string, n int"), root, "Digest", day, "shop")
 
     def shops():
-        path = grouped_report_path(spark, root, "Digest", day)
+        path = latest_edition_path(spark, root, "Digest", day)
         return sorted(f for f in os.listdir(path) if f.startswith("shop="))
 
     run(("a", 1), ("b", 2), ("b", 3))

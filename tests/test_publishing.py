@@ -1,10 +1,16 @@
 """Jobs that publish reports write them where and how they say."""
 
 import os
+from datetime import date
 
-from marketlens.jobs import alerts, ranking, targets
-from marketlens.sources.files import csv_source
+import pytest
+from pyspark.sql import functions as F
+
+from marketlens.jobs import alerts, publication, ranking, targets
+from marketlens.jobs.reference import reference_sql
+from marketlens.sources.files import csv_source, latest_edition_path, report_set_sink
 from marketlens.workspace import report_root
+from tests.oracle import duck
 
 
 def test_alert_report_and_csv_copy(spark, sf001):
@@ -51,3 +57,37 @@ def test_formatted_sheet_matches_python_formatting(spark, sf001):
                 assert t[c] == "{:,.2f}".format(p[c])
     ordered = [r.category1 for r in targets.category_targets_formatted_cat1(spark, sf001).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_control_totals_of_the_run_day(spark, sf001):
+    tables = duck(sf001)
+    [(alerted,)] = tables.execute(f"SELECT count(*) FROM ({reference_sql('deep_discount_alert')})").fetchall()
+    expected = {("20250901_Alert", "Output"): (alerted, None)}
+    jobs = {("MegaL3_special", "Output"): "deal_ranking"} | {("TargetFile", f"cat{i}"): f"category_targets_cat{i}" for i in (1, 2, 3)}
+    for (report, section), job in jobs.items():
+        [(rows, gmv)] = tables.execute(f"SELECT count(*), sum(gmv)::DOUBLE FROM ({reference_sql(job)})").fetchall()
+        expected[f"20250901_{report}", section] = (rows, pytest.approx(gmv))
+    for _ in range(2):
+        found = publication.run_day_reports(spark, sf001).collect()
+        assert len(found) == 5 and {(r.report, r.section): (r.rows, r.gmv) for r in found} == expected
+    assert len({r.gmv for r in found if r.report == "20250901_TargetFile"}) == 1
+
+
+def test_reports_are_published_together_or_not_at_all(spark, tmp_path):
+    root, day = str(tmp_path), date(2025, 9, 1)
+
+    def publish(first, second):
+        report_set_sink(spark, {"A": {"x": first}, "B": {"y": second, "z": second}}, root, "Reports", day)
+
+    def published():
+        edition = latest_edition_path(spark, root, "Reports", day)
+        return [spark.read.parquet(f"{edition}/20250901_{part}").count() for part in ("A/x", "B/y", "B/z")]
+
+    publish(spark.range(3), spark.range(4))
+    assert published() == [3, 4, 4]
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish(spark.range(5), spark.range(1).select(F.raise_error(F.lit("stopped on purpose")).cast("int").alias("n")))
+    assert published() == [3, 4, 4]
+    publish(spark.range(1), spark.range(0))
+    assert published() == [1, 0, 0]
+    assert publication.control_totals(spark.createDataFrame([], "gmv double"), "A", "x").collect() == [("A", "x", 0, 0.0)]

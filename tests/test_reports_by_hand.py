@@ -237,3 +237,28 @@ def test_category_mix_follows_months_over_a_new_year(spark, tmp_path):
         "Dec": (100, 0.5, None),
         "Jan": (300, 0.75, 0.25),
     }
+
+
+def test_best_deals_and_shops_to_invite(spark, tmp_path):
+    # "a" and "b" sell in four orders each, "c" in two; "b" is in the campaign already. Groceries aren't ranked.
+    orders = [("a", "Home", 4), ("b", "Home", 4), ("c", "Home", 2), ("g", "Groceries", 50)]
+    sold = [(sku, category) for sku, category, n in orders for _ in range(n)]
+    lines = [{"order_item_id": i, "sku": sku, "category1": category} for i, (sku, category) in enumerate(sold)]
+    order_lines(spark, *lines).write.parquet(f"{tmp_path}/order_lines.parquet")
+    names = traffic(spark, []).columns
+    views = [dict(sku=sku, ds="20250830", ipv=10) for sku, _, _ in orders]
+    traffic(spark, [tuple(v.get(c) for c in names) for v in views]).write.parquet(f"{tmp_path}/sku_traffic.parquet")
+    listed = [(sku, 10, "Shop A", 1, 1, 5, at(8, 1)) for sku, _, _ in orders] + [("a", 10, None, 1, 0, 5, at(8, 1))]
+    catalog(spark, listed).write.parquet(f"{tmp_path}/sku_catalog.parquet")
+    campaigns(spark, [(10215, 1, "B", "b", 2, 5000, at(8, 1))]).write.parquet(f"{tmp_path}/campaign_skus.parquet")
+
+    # Orders, items, nmv, gmv, coupons and conversion differ: together 0.8 of the weights. Of 4, 4 and 2 the z-scores are 1, 1 and -2 over the root of 3.
+    high = pytest.approx(0.8 / 3**0.5)
+    best = ranking.top_deals_per_category1(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r["rank"], r.sku, r.child_campaign_name, r.score) for r in best] == [
+        (1, "a", "NOT IN BOWL", high),
+        (2, "b", "B", high),
+        (3, "c", "NOT IN BOWL", pytest.approx(-1.6 / 3**0.5)),
+    ]
+    invited = {r.shop_account_name: (r.skus, r.nmv, r.best_score) for r in ranking.campaign_invites_by_shop(spark, str(tmp_path)).collect()}
+    assert invited == {"Shop A": (1, 156, high), None: (1, 156, high)}
