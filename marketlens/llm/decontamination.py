@@ -12,11 +12,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.workspace import materialize
+
 #: What separates words: every ASCII character but letters and digits.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -147,29 +150,31 @@ def mark_contamination(
     words and is clean; with an empty benchmark all documents are. Repeated
     document rows are each returned; repeated items count once.
 
-    The documents are read once for each ``windows_per_pass`` benchmark
-    windows. Only that many windows are in memory at a time, and documents
-    are shuffled only if there is more than one pass.
+    Only ``windows_per_pass`` benchmark windows are in memory at a time. If
+    there are more, the documents are numbered and written once, and each
+    further pass reads their texts and yields only the numbers and hits of
+    those with passages, which then meet the documents in a single join.
     """
     spark = docs.sparkSession
     windows = benchmark_windows(benchmark, window)
     passes = max(1, math.ceil(windows.count() / windows_per_pass))
     part = F.pmod(F.xxhash64("window", "item"), F.lit(passes))
-    found = None
-    for i in range(passes):
-        search = _hits(spark, [(r.window, r.item) for r in windows.where(part == i).collect()])
-        one = docs.withColumn("_hits", search(F.col(text).cast("binary")))
-        found = one if found is None else found.unionByName(one)
+
+    def search(i: int) -> Column:
+        return _hits(spark, [(r.window, r.item) for r in windows.where(part == i).collect()])(F.col(text).cast("binary"))
+
+    found = docs.withColumn("_hits", search(0))
     if passes > 1:
-        # Equal rows fall into one group; it gives back as many as there were.
-        keys = [F.col(f"`{c}`") for c in docs.columns]
-        merged = F.struct(
-            F.max("_hits.n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_list("_hits.positions"))).alias("positions"),
-            F.array_distinct(F.flatten(F.collect_list("_hits.items"))).alias("items"),
-        )
-        found = found.groupBy(*keys).agg(merged.alias("_hits"), F.count(F.lit(1)).alias("_rows"))
-        found = found.withColumn("_rows", F.explode(F.sequence(F.lit(1), (F.col("_rows") / passes).cast("int")))).drop("_rows")
+        found = materialize(found.withColumn("_row", F.monotonically_increasing_id()))
+        others = [found.select("_row", search(i).alias("_more")).where(F.size("_more.positions") > 0) for i in range(1, passes)]
+        more = reduce(DataFrame.unionByName, others).groupBy("_row")
+        more = materialize(more.agg(*[F.flatten(F.collect_list(f"_more.{c}")).alias(f"_{c}") for c in ("positions", "items")]))
+
+        def merged(c: str) -> Column:
+            return F.array_union(f"_hits.{c}", F.coalesce(f"_{c}", F.array())).alias(c)
+
+        hits = F.struct("_hits.n_words", merged("positions"), merged("items"))
+        found = found.join(more, "_row", "left").withColumn("_hits", hits).drop("_row", "_positions", "_items")
     return found.withColumns(
         {
             "n_words": F.col("_hits.n_words"),
