@@ -63,11 +63,20 @@ def add_snapshot(history: KeptTable, snapshot: DataFrame, day: str) -> None:
     changed = materialize(changed_lines(open_versions, dated.select(LINE, "digest")))
     over = changed.where("was is not null").select(LINE, "was.valid_from", F.lit(known[-1] if known else None).cast("string").alias("valid_to"))
     history.write(over, "ended", day)
-    new = changed.where("now is not null").select(LINE, "now.digest")
-    history.write(dated.join(new, [LINE, "digest"], "left_semi").dropDuplicates([LINE]), "versions", day)
+    history.write(_content_of(changed.where("now is not null").select(LINE, "now.digest"), dated), "versions", day)
     history.commit(day)
 
 
+def _content_of(lines: DataFrame, dated: DataFrame) -> DataFrame:
+    """The row of ``dated`` for each of the ``lines``, which have one digest each."""
+    # As plain columns the digests can be keys of both steps, so copies are
+    # dropped where the join has brought them, without another shuffle.
+    halves = {f"digest_{half}": F.col(f"digest.{half}") for half in ("a", "b")}
+    dated, lines = (df.withColumns(halves).drop("digest") for df in (dated, lines))
+    found = dated.join(lines, [LINE, *halves], "left_semi").dropDuplicates([LINE, *halves])
+    return found.withColumn("digest", F.struct(F.col("digest_a").alias("a"), F.col("digest_b").alias("b"))).drop(*halves)
+
+
 def line_versions(history: KeptTable, schema: str) -> DataFrame:
     """Every version of every line, with the first and the last day it held (NULL: it still does).
 
@@ -75,7 +84,10 @@ def line_versions(history: KeptTable, schema: str) -> DataFrame:
     """
     versions = history.read("versions", schema).withColumnRenamed("day", "valid_from")
     ended = history.read("ended", f"{LINE} BIGINT, valid_from STRING, valid_to STRING").drop("day")
-    found = versions.join(ended, [LINE, "valid_from"], "left")
+    # What began on the newest day still holds, so it needs no join.
+    newest = F.col("valid_from").isin(history.days[-1:])
+    found = versions.where(~newest).join(ended, [LINE, "valid_from"], "left")
+    found = found.unionByName(versions.where(newest).withColumn("valid_to", F.lit(None).cast("string")))
     return found.select(LINE, "valid_from", "valid_to", *[c for c in versions.columns if c not in (LINE, "valid_from")])
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.plans.snapshots import add_snapshot, line_versions, restate_sales, restated_sales
+from marketlens.plans.snapshots import LINE, _content_of, add_snapshot, content_digest, line_versions, restate_sales, restated_sales
 from marketlens.sources.kept import KeptTable
 from tests.rows import order_lines
 
@@ -58,6 +58,24 @@ def test_any_snapshot_can_be_rebuilt(spark, tmp_path):
         assert sorted(then) == sorted((line["order_item_id"], line["net_item"]) for line in lines)
 
 
+def test_content_of_changed_lines_is_shuffled_once(spark, capsys):
+    lines = order_lines(spark, {"order_item_id": 1}, {"order_item_id": 1}, {"order_item_id": 2})
+    dated = lines.select("*", content_digest(["sku", "gmv"]))
+    changed = dated.where("order_item_id = 1").select(LINE, "digest").distinct().collect()
+    changed = spark.createDataFrame(changed, f"{LINE} BIGINT, digest STRUCT<a: BIGINT, b: BIGINT>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _content_of(changed, dated)
+        found.explain()
+        assert [r[LINE] for r in found.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found.columns == dated.columns
+    # One shuffle for each side of the join.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def sold(i, **changes):
     return {"order_item_id": i, "gmv": 100, "nmv": 80, **changes}
 
