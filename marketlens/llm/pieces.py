@@ -44,13 +44,25 @@ def _extend(mixed: np.ndarray, byte: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _slot(mixed: np.ndarray) -> np.ndarray:
+    return (mixed & np.uint64(_SLOTS - 1)).view(np.int64)
+
+
 @dataclass
 class PieceTable:
-    """The vocabulary: bytes of every piece, and for each length the numbers, ids and log-weights of its pieces."""
+    """The vocabulary: bytes of every piece, and for each length the numbers, ids and log-weights of its pieces.
+
+    ``slots`` tells by a number's last bits whether a piece may begin with
+    that byte string (1), or be it (2 more). ``near`` has for each length and
+    the first bits of a number the place of the first piece with these bits
+    or higher ones; then how many bits are left out, and how many pieces
+    share the first bits at most.
+    """
 
     pieces: list[bytes]
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    filled: np.ndarray
+    slots: np.ndarray
+    near: dict[int, tuple[np.ndarray, np.uint64, int]]
 
     @classmethod
     def load(cls, model_file: str | None = None, sharpness: float = 1.0) -> PieceTable:
@@ -79,36 +91,59 @@ class PieceTable:
         for byte, i in spare.items():
             if ids.setdefault(byte, i) == i:
                 weight[i] = -sharpness * 2 * float(np.log(size))
-        by_length, filled = {}, np.zeros(_SLOTS, bool)
+        by_length, near, slots = {}, {}, np.zeros(_SLOTS, np.uint8)
         for length in sorted({len(p) for p in ids}):
             own = [(p, i) for p, i in ids.items() if len(p) == length]
             codes = np.frombuffer(b"".join(p for p, _ in own), np.uint8).reshape(-1, length)
             mixed = np.zeros(len(own), np.uint64)
             for k in range(length):
                 mixed = _extend(mixed, codes[:, k])
+                slots[_slot(mixed)] |= 1
             order = np.argsort(mixed)
-            own_ids = np.array([i for _, i in own])[order]
+            own_ids = np.array([i for _, i in own], np.int32)[order]
             by_length[length] = (mixed[order], own_ids, np.array([weight[i] for i in own_ids]))
-            filled[(mixed % np.uint64(_SLOTS)).astype(np.int64)] = True
-        return cls(pieces, by_length, filled)
+            slots[_slot(mixed)] |= 2
+            bits = len(own).bit_length() + 1
+            rest = np.uint64(64 - bits)
+            sharing = np.bincount((mixed >> rest).view(np.int64), minlength=1 << bits)
+            near[length] = ((np.cumsum(sharing) - sharing).astype(np.int32), rest, int(sharing.max()))
+        return cls(pieces, by_length, slots, near)
+
+    def _edges(self, codes: np.ndarray, left: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, id and weight of every piece in ``codes``; ``left`` counts the bytes to each part's end.
 
-    def _edges(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end, id and weight of every piece in ``codes``; ``left`` counts the bytes to each part's end."""
+        Pieces are ordered by the ``turn`` of their last byte, then by length.
+        """
         found, at, mixed = [], np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        ending = np.zeros(len(codes), np.int32)
         for length in range(1, max(self.by_length) + 1):
-            inside = left[at] >= length
-            at, mixed = at[inside], mixed[inside]
             if not len(at):
                 break
-            mixed = _extend(mixed, codes[at + length - 1])
+            mixed = _extend(mixed, codes[at + (length - 1)])
+            slots = self.slots[_slot(mixed)]
             if length in self.by_length:
                 known, ids, weights = self.by_length[length]
-                maybe = np.flatnonzero(self.filled[(mixed & np.uint64(_SLOTS - 1)).astype(np.int64)])
-                place = np.minimum(np.searchsorted(known, mixed[maybe]), len(known) - 1)
-                hit = known[place] == mixed[maybe]
+                maybe = np.flatnonzero(slots & 2)
+                sought = mixed[maybe]
+                first, rest, sharing = self.near[length]
+                place = np.minimum(first[(sought >> rest).view(np.int64)], len(known) - 1)
+                for _ in range(sharing - 1):
+                    place = np.minimum(place + (known[place] < sought), len(known) - 1)
+                hit = known[place] == sought
                 start, place = at[maybe[hit]], place[hit]
-                found.append((start, start + length, ids[place], weights[place]))
-        return tuple(np.concatenate(x) for x in zip(*found))
+                last = turn[start + (length - 1)]
+                found.append((length, start, ids[place], weights[place], ending[last]))
+                ending[last] += 1
+            # Go on only where a longer piece may begin and has room.
+            longer = np.flatnonzero((slots > 0) & (left > length))
+            at, mixed, left = at[longer], mixed[longer], left[longer]
+        before, n = np.cumsum(ending) - ending, int(ending.sum())
+        ordered = np.empty(n, np.int64), np.empty(n, np.int64), np.empty(n, np.int32), np.empty(n)
+        for length, start, ids, weights, shorter in found:
+            place = before[turn[start + (length - 1)]] + shorter
+            for into, values in zip(ordered, (start, start + length, ids, weights)):
+                into[place] = values
+        return ordered
 
     def sample(self, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the UTF-8 texts, one after another, and each text's number of pieces."""
@@ -119,12 +154,13 @@ class PieceTable:
         codes = np.frombuffer(b"".join(number), np.uint8)
         begins = np.cumsum(sizes) - sizes
         own_begin = np.repeat(begins, sizes)
-        start, end, ids, weight = self._edges(codes, own_begin + np.repeat(sizes, sizes) - np.arange(len(codes)))
+        depths = np.arange(1, len(codes) + 1) - own_begin
+        turn = np.empty(len(codes), np.int64)
+        turn[np.argsort(depths.astype(np.min_scalar_type(int(sizes.max(initial=0)))), kind="stable")] = np.arange(len(codes))
 
         # Forward filtering, for all parts at once: edges in order of how far into its part each ends.
-        depth = end - own_begin[start]
-        order = np.lexsort((end, depth))
-        start, end, ids, weight, depth = start[order], end[order], ids[order], weight[order], depth[order]
+        start, end, ids, weight = self._edges(codes, own_begin + np.repeat(sizes, sizes) - np.arange(len(codes)), turn)
+        depth = depths[end - 1]
         first = np.flatnonzero(np.concatenate([[True], end[1:] != end[:-1]]))
         group = np.cumsum(np.concatenate([[False], end[1:] != end[:-1]]))
         into = np.zeros(len(codes) + 1, np.int64)
@@ -158,10 +194,18 @@ class PieceTable:
         stop = begins[which]
         shift, seed, offset, at = place - stop, seeds[of_text], text_begin[of_text], stop + sizes[which]
         drawn = np.full(int(text_sizes.sum()), -1, np.int32)
+        # Each place has few pieces to choose from: halve the steps among these.
+        final = np.append(first[1:], len(start)) - 1
+        steps = [1 << k for k in reversed(range(int((final - first).max(initial=0)).bit_length()))]
         while len(at):
             draw = _scramble(seed + (at + shift - offset).astype(np.uint64) * _MIX)
             draw = (draw >> np.uint64(12)).astype(np.float64) / (1 << 52)
-            edge = np.searchsorted(chance, into[at] + draw, side="right")
+            group = into[at]
+            draw += group
+            edge, last = first[group], final[group]
+            for step in steps:
+                further = np.minimum(edge + step, last)
+                edge = np.where(chance[further - 1] <= draw, further, edge)
             at = start[edge]
             drawn[at + shift] = ids[edge]
             more = at > stop

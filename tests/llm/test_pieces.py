@@ -28,6 +28,26 @@ def test_round_trip_of_odd_texts(spark, table):
     assert again.count() == len(TEXTS)
 
 
+def test_every_piece_is_found_in_order_of_its_end(table):
+    own = {table.pieces[i]: i for _, ids, _ in table.by_length.values() for i in ids.tolist()}
+    codes = np.frombuffer(b"".join(own), np.uint8)
+    sizes = np.array([len(p) for p in own])
+    begins = np.cumsum(sizes) - sizes
+    left = np.repeat(begins + sizes, sizes) - np.arange(len(codes))
+    start, end, ids, _ = table._edges(codes, left, np.arange(len(codes)))
+    found = dict(zip(zip(start.tolist(), end.tolist()), ids.tolist()))
+    assert len(found) == len(start) and np.all(np.diff(end) >= 0)
+    whole = codes.tobytes()
+    expected = {
+        (i, j): own[whole[i:j]]
+        for begin, size in zip(begins.tolist(), sizes.tolist())
+        for i in range(begin, begin + size)
+        for j in range(i + 1, begin + size + 1)
+        if whole[i:j] in own
+    }
+    assert found == expected
+
+
 def paths(table, text):
     """Every segmentation of a short text with its weight, by brute force."""
     weight = {table.pieces[i]: (i, w) for _, ids, weights in table.by_length.values() for i, w in zip(ids, weights)}
